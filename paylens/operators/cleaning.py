@@ -18,6 +18,7 @@ from paylens.functions.dates import parse_date
 from paylens.functions.money import rate_of, to_usd
 from paylens.functions.numbers import parse_amount
 from paylens.functions.text import clean_code, clean_text, normalize_code, strip_ws
+from paylens.functions import duckdb_sql as _sql
 
 
 def _present(col: str):
@@ -231,3 +232,46 @@ def enriched_orders(orders_country: DataFrame, paid: DataFrame) -> DataFrame:
         F.coalesce("total_paid_usd", F.lit(0)).alias("total_paid_usd"),
         "src_file", "src_line", "loaded_at",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what each cleaning query
+# returns; the tests compare the Spark jobs with them.
+
+TRIM_TEXT_COLUMNS_SQL = f"""
+SELECT src_file, src_line, {_sql.strip('customer_id')} AS customer_id, {_sql.strip('name')} AS name,
+       {_sql.strip('country')} AS country
+FROM raw_customers"""
+
+NORMALIZE_CODES_SQL = f"""
+SELECT src_file, src_line, upper({_sql.strip('currency')}) AS currency, upper({_sql.strip('status')}) AS status
+FROM raw_payments"""
+
+NORMALIZE_ORDER_DATES_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, raw_order_date AS order_date_raw, order_date FROM ord WHERE order_date IS NOT NULL""")
+
+COERCE_AMOUNTS_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, raw_amount AS amount_raw, CAST(amount AS DOUBLE) AS amount
+FROM ord WHERE amount IS NOT NULL""")
+
+CONVERT_PAYMENTS_TO_USD_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, payment_id, currency, CAST(paid_amount AS DOUBLE) AS paid_amount,
+       CAST(paid_amount * rate AS DOUBLE) AS paid_amount_usd
+FROM pay_rated WHERE paid_amount IS NOT NULL AND rate IS NOT NULL""")
+
+CLEAN_CUSTOMERS_SQL = _sql.with_clean_tables("SELECT customer_id, name, country FROM clean_customers")
+
+DEDUP_CUSTOMERS_KEEP_LAST_SQL = _sql.with_clean_tables("""
+SELECT customer_id, name, country FROM cust WHERE customer_id IS NOT NULL AND customer_id <> ''
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY src_file DESC, src_line DESC) = 1""")
+
+CLEAN_ORDERS_SQL = _sql.with_clean_tables("""
+SELECT order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, currency FROM clean_orders""")
+
+PAID_PER_ORDER_SQL = _sql.with_clean_tables("""
+SELECT order_id, CAST(total_paid_usd AS DOUBLE) AS total_paid_usd FROM paid""")
+
+ENRICHED_ORDERS_SQL = _sql.with_clean_tables("""
+SELECT order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, currency, country,
+       CAST(total_paid_usd AS DOUBLE) AS total_paid_usd
+FROM enriched""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.config import SPEND_BANDS, TOP_K, USD_RATES
 from paylens.functions.money import money, r2, ratio_r2, to_usd
+from paylens.functions import duckdb_sql as _sql
 
 PAID = "total_paid_usd"
 
@@ -392,3 +393,185 @@ def order_lateness_profile(orders_loaded: DataFrame) -> DataFrame:
     return per_day.select(
         F.col("lateness_days").cast("int").alias("lateness_days"), "order_rows",
         ratio_r2(running * 100, total).alias("cumulative_pct"))
+
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables that state what each report returns;
+# the tests compare the Spark jobs with them.
+
+
+def _bands_case(total: str) -> str:
+    whens = []
+    for label, low, high in SPEND_BANDS:
+        cond = f"{total} > {low}" if high is None else f"{total} > {low} AND {total} <= {high}"
+        whens.append(f"WHEN {cond} THEN '{label}'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+_BANDS_VALUES = ", ".join(f"('{label}', {i})" for i, (label, _, _) in enumerate(SPEND_BANDS))
+
+_CUSTOMER_TOTALS = f""",
+ct AS (SELECT customer_id, any_value(country) AS country, count(*) AS total_orders,
+              sum(total_paid_usd) AS total FROM enriched GROUP BY customer_id),
+cb AS (SELECT *, {_bands_case('total')} AS segment FROM ct),
+bands(segment, ord) AS (VALUES {_BANDS_VALUES})"""
+
+DAILY_REVENUE_BY_COUNTRY_SQL = _sql.with_clean_tables(f"""
+SELECT order_date AS date, country, count(*) AS total_orders, {_sql.r2('sum(total_paid_usd)')} AS total_revenue_usd
+FROM enriched GROUP BY order_date, country""")
+
+CUSTOMER_METRICS_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT customer_id, count(*) AS n, sum(total_paid_usd) AS s, max(total_paid_usd) AS m
+        FROM enriched GROUP BY customer_id)
+SELECT customer_id, n AS total_orders, {_sql.ratio_r2('s', 'n')} AS avg_order_revenue_usd,
+       {_sql.r2('m')} AS max_order_revenue_usd FROM g""")
+
+COUNTRY_METRICS_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT country, count(*) AS n, sum(total_paid_usd) AS s FROM enriched GROUP BY country)
+SELECT country, {_sql.ratio_r2('s', 'n')} AS avg_order_revenue_usd, {_sql.r2('s')} AS total_revenue_usd FROM g""")
+
+_GAPS = f""",
+gaps AS (SELECT order_id, customer_id, amount * coalesce({_sql.rate('currency')}, 0) AS amount_usd,
+                total_paid_usd, amount * coalesce({_sql.rate('currency')}, 0) - total_paid_usd AS gap
+         FROM enriched)"""
+
+ORDER_PAYMENT_GAP_SQL = _sql.with_clean_tables(_GAPS + f"""
+SELECT order_id, customer_id, CAST(amount_usd AS DOUBLE) AS amount_usd,
+       CAST(total_paid_usd AS DOUBLE) AS total_paid_usd, {_sql.r2('gap')} AS gap_usd FROM gaps""")
+
+TOP_UNDERPAID_ORDERS_SQL = _sql.with_clean_tables(_GAPS + f"""
+SELECT order_id, customer_id, CAST(amount_usd AS DOUBLE) AS amount_usd,
+       CAST(total_paid_usd AS DOUBLE) AS total_paid_usd, {_sql.r2('gap')} AS gap_usd
+FROM gaps ORDER BY round_even(gap, 2) DESC, order_id ASC NULLS LAST LIMIT {TOP_K}""")
+
+OVERPAID_ORDERS_SQL = _sql.with_clean_tables(_GAPS + f"""
+SELECT order_id, customer_id, CAST(amount_usd AS DOUBLE) AS amount_usd,
+       CAST(total_paid_usd AS DOUBLE) AS total_paid_usd, {_sql.r2('-gap')} AS overpaid_usd
+FROM gaps WHERE gap < 0""")
+
+CUSTOMER_PAYMENT_GAP_SUMMARY_SQL = _sql.with_clean_tables(_GAPS + f"""
+SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE gap > 0) AS underpaid_orders,
+       count(*) FILTER (WHERE gap < 0) AS overpaid_orders, {_sql.r2('sum(gap)')} AS total_gap_usd
+FROM gaps GROUP BY customer_id""")
+
+PAYMENT_RATE_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT count(*) AS total_orders,
+               count(*) FILTER (WHERE order_id IN (SELECT order_id FROM paid)) AS paid_orders
+        FROM clean_orders)
+SELECT total_orders, paid_orders, coalesce({_sql.ratio_r2('paid_orders * 100', 'total_orders')}, 0.0)
+       AS payment_rate_pct FROM g""")
+
+DAILY_PAYMENT_RATE_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT order_date, count(*) AS total_orders,
+               count(*) FILTER (WHERE order_id IN (SELECT order_id FROM paid)) AS paid_orders
+        FROM clean_orders GROUP BY order_date)
+SELECT order_date, total_orders, paid_orders,
+       coalesce({_sql.ratio_r2('paid_orders * 100', 'total_orders')}, 0.0) AS payment_rate_pct FROM g""")
+
+PAYMENT_STATUS_BREAKDOWN_SQL = _sql.with_clean_tables("""
+SELECT o.order_date, p.status, count(*) AS count
+FROM pay p JOIN clean_orders o ON p.order_id = o.order_id
+WHERE p.status IS NOT NULL GROUP BY o.order_date, p.status""")
+
+PAYMENT_STATUS_BY_COUNTRY_SQL = _sql.with_clean_tables("""
+SELECT e.country, p.status, count(*) AS count
+FROM pay p JOIN enriched e ON p.order_id = e.order_id
+WHERE p.status IS NOT NULL GROUP BY e.country, p.status""")
+
+PAYMENTS_WITH_ORDER_DATE_SQL = _sql.with_clean_tables("""
+SELECT p.payment_id, p.order_id, p.status, o.order_date
+FROM pay p JOIN clean_orders o ON p.order_id = o.order_id""")
+
+PAID_ORDERS_SQL = _sql.with_clean_tables("""
+SELECT order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, currency
+FROM clean_orders WHERE order_id IN (SELECT order_id FROM paid)""")
+
+ORPHAN_PAYMENTS_SQL = _sql.with_clean_tables("""
+SELECT order_id, payment_rows, CAST(total_paid_usd AS DOUBLE) AS total_paid_usd FROM paid
+WHERE order_id NOT IN (SELECT order_id FROM clean_orders WHERE order_id IS NOT NULL)""")
+
+AVG_TICKET_OVER_TIME_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT customer_id, order_date, count(*) AS n, sum(total_paid_usd) AS s
+        FROM enriched GROUP BY customer_id, order_date)
+SELECT customer_id, order_date, {_sql.ratio_r2('s', 'n')} AS avg_ticket_usd FROM g""")
+
+CUSTOMER_SPEND_SEGMENTS_SQL = _sql.with_clean_tables(_CUSTOMER_TOTALS + """
+SELECT bands.segment, count(cb.customer_id) AS customer_count
+FROM bands LEFT JOIN cb ON cb.segment = bands.segment GROUP BY bands.segment, bands.ord ORDER BY bands.ord""")
+
+COUNTRY_SPEND_SEGMENTS_SQL = _sql.with_clean_tables(_CUSTOMER_TOTALS + """,
+grid AS (SELECT c.country, bands.segment FROM (SELECT DISTINCT country FROM enriched) c, bands)
+SELECT grid.country, grid.segment, count(cb.customer_id) AS customer_count
+FROM grid LEFT JOIN cb ON cb.segment = grid.segment AND cb.country = grid.country
+GROUP BY grid.country, grid.segment""")
+
+CUSTOMER_REVENUE_TOTALS_SQL = _sql.with_clean_tables(_CUSTOMER_TOTALS + f"""
+SELECT customer_id, country, total_orders, {_sql.r2('total')} AS total_revenue_usd, segment FROM cb""")
+
+_REPURCHASE = """,
+pc AS (SELECT {keys} customer_id, count(DISTINCT order_id) AS d FROM enriched GROUP BY {keys} customer_id),
+rc AS (SELECT {keys} count(*) AS total_customers, count(*) FILTER (WHERE d > 1) AS recurring FROM pc {group})"""
+
+REPURCHASE_RATE_SQL = _sql.with_clean_tables(_REPURCHASE.format(keys="", group="") + f"""
+SELECT total_customers, total_customers - recurring AS one_time, recurring,
+       coalesce({_sql.ratio_r2('recurring * 100', 'total_customers')}, 0.0) AS repurchase_rate_pct FROM rc""")
+
+COUNTRY_REPURCHASE_RATE_SQL = _sql.with_clean_tables(
+    _REPURCHASE.format(keys="country,", group="GROUP BY country") + f"""
+SELECT country, total_customers, total_customers - recurring AS one_time, recurring,
+       coalesce({_sql.ratio_r2('recurring * 100', 'total_customers')}, 0.0) AS repurchase_rate_pct FROM rc""")
+
+CUSTOMER_ORDER_SPAN_SQL = _sql.with_clean_tables("""
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT order_date) AS order_days, count(DISTINCT order_id) AS distinct_orders,
+       CAST(max(order_date) - min(order_date) AS INTEGER) AS span_days
+FROM enriched GROUP BY customer_id""")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = _sql.with_clean_tables(_CUSTOMER_TOTALS + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY total DESC, customer_id ASC) AS rank FROM ct)
+SELECT country, CAST(rank AS INTEGER) AS rank, customer_id, total_orders, {_sql.r2('total')} AS total_revenue_usd
+FROM ranked WHERE rank <= {TOP_K}""")
+
+REVENUE_BY_WEEKDAY_SQL = _sql.with_clean_tables(f"""
+SELECT strftime(order_date, '%A') AS weekday, count(*) AS total_orders,
+       {_sql.r2('sum(total_paid_usd)')} AS total_revenue_usd
+FROM enriched GROUP BY isodow(order_date), strftime(order_date, '%A') ORDER BY isodow(order_date)""")
+
+WEEKDAY_REVENUE_BY_COUNTRY_SQL = _sql.with_clean_tables(f"""
+SELECT country, strftime(order_date, '%A') AS weekday, count(*) AS total_orders,
+       {_sql.r2('sum(total_paid_usd)')} AS total_revenue_usd
+FROM enriched GROUP BY country, strftime(order_date, '%A')""")
+
+MONTHLY_REVENUE_BY_COUNTRY_SQL = _sql.with_clean_tables(f"""
+SELECT strftime(order_date, '%Y-%m') AS month, country, count(*) AS total_orders,
+       {_sql.r2('sum(total_paid_usd)')} AS total_revenue_usd
+FROM enriched GROUP BY strftime(order_date, '%Y-%m'), country""")
+
+REVENUE_BY_ORIGINAL_CURRENCY_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT currency, count(*) AS n, round_even(sum(total_paid_usd), 2) AS rev, sum(amount) AS amt
+        FROM enriched GROUP BY currency),
+w AS (SELECT *, sum(rev) OVER () AS tot FROM g)
+SELECT currency, n AS total_orders, CAST(rev AS DOUBLE) AS total_revenue_usd,
+       {_sql.r2('amt')} AS total_amount_original,
+       CASE WHEN tot > 0 THEN {_sql.ratio_r2('rev * 100', 'tot')} ELSE 0.0 END AS pct_of_total_revenue FROM w""")
+
+CURRENCY_MIX_BY_COUNTRY_SQL = _sql.with_clean_tables(f"""
+, g AS (SELECT country, currency, count(*) AS n, round_even(sum(total_paid_usd), 2) AS rev
+        FROM enriched GROUP BY country, currency),
+w AS (SELECT *, sum(rev) OVER (PARTITION BY country) AS tot FROM g)
+SELECT country, currency, n AS total_orders, CAST(rev AS DOUBLE) AS total_revenue_usd,
+       CASE WHEN tot > 0 THEN {_sql.ratio_r2('rev * 100', 'tot')} ELSE 0.0 END AS pct_of_country_revenue FROM w""")
+
+REVENUE_ROLLUP_SQL = _sql.with_clean_tables(f"""
+SELECT order_date, country, count(*) AS total_orders, {_sql.r2('sum(total_paid_usd)')} AS total_revenue_usd
+FROM enriched GROUP BY GROUPING SETS ((order_date, country), (order_date), (country))
+UNION ALL
+SELECT NULL, NULL, count(*), {_sql.r2('coalesce(sum(total_paid_usd), 0)')} FROM enriched""")
+
+ORDER_LATENESS_PROFILE_SQL = _sql.with_clean_tables(f"""
+, per AS (SELECT date_diff('day', order_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS lateness_days,
+                 count(*) AS order_rows FROM clean_orders GROUP BY 1),
+cum AS (SELECT *, sum(order_rows) OVER (ORDER BY lateness_days) AS run, sum(order_rows) OVER () AS tot FROM per)
+SELECT CAST(lateness_days AS INTEGER) AS lateness_days, order_rows,
+       {_sql.ratio_r2('run * 100', 'tot')} AS cumulative_pct FROM cum""")
