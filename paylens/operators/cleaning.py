@@ -143,7 +143,7 @@ def orders_with_country(raw_orders: DataFrame, customers: DataFrame,
     de-duplicated: repeated lines and re-sent order ids all stay.
     """
     valid = parse_orders(raw_orders, rates).filter(
-        F.col("order_date").isNotNull() & F.col("amount").isNotNull() & F.col("rate").isNotNull())
+        F.col("currency").isin(list(rates)) & F.col("amount").isNotNull() & F.col("order_date").isNotNull())
     return valid.join(customers.select("customer_id", "country"), "customer_id", "inner").select(
         "order_id", "customer_id", "order_date", "amount", "currency", "country",
         "src_file", "src_line", "loaded_at")
@@ -180,7 +180,7 @@ def convert_payments_to_usd(raw_payments: DataFrame, rates: Mapping[str, Decimal
     """
     return (
         parse_payments(raw_payments, rates)
-        .filter(F.col("paid_amount").isNotNull() & F.col("rate").isNotNull())
+        .filter(F.col("currency").isin(list(rates)) & F.col("paid_amount").isNotNull())
         .select("src_file", "src_line", "payment_id", "currency", "paid_amount",
                 (F.col("paid_amount") * F.col("rate")).alias("paid_amount_usd"))
     )
@@ -196,8 +196,8 @@ def counted_payments(raw_payments: DataFrame, rates: Mapping[str, Decimal] = USD
     """
     return (
         parse_payments(raw_payments, rates)
-        .filter((F.col("status") == paid_status) & F.col("paid_amount").isNotNull()
-                & F.col("rate").isNotNull() & F.col("order_id").isNotNull())
+        .filter((F.col("status") == paid_status) & F.col("currency").isin(list(rates))
+                & F.col("order_id").isNotNull() & F.col("paid_amount").isNotNull())
         .select("order_id", "payment_id", "src_file", "src_line", "loaded_at",
                 to_usd("paid_amount", "currency", rates).alias("paid_usd"))
     )

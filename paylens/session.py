@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     storage every executor can reach; a run never falls back to a machine-local
     temporary folder. Raises if the setting is missing.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a single-machine session (master ``local``) without one gets a new
+    temporary folder, since there every task sees the same disk; anywhere
+    else a missing setting is an error.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="paylens-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
+        return spark.sparkContext.getCheckpointDir() or base
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
