@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.config import SPEND_BANDS, TOP_K, USD_RATES
+from paylens.config import LATENESS_DAYS, SPEND_BANDS, TOP_K, USD_RATES
 from paylens.functions.money import money, r2, ratio_r2, to_usd
 from paylens.functions import duckdb_sql as _sql
 
@@ -396,6 +396,37 @@ def order_lateness_profile(orders_loaded: DataFrame) -> DataFrame:
 
 
 
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_revenue_watermarked(orders_loaded: DataFrame, counted: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Daily revenue that closes each order date ``lateness_days`` after it.
+
+    An order row is on time when it landed (UTC date of ``loaded_at``) at
+    most ``lateness_days`` after its order date; a payment line counts
+    toward an on-time row when it landed by the same deadline. Late rows are
+    counted, never added to a closed day's revenue, so a day's figures are
+    final once its deadline passes. Payments are summed per (order id, load
+    day) before they meet the orders, so an order with very many payments
+    is one row per day in the join.
+    """
+    deadline = F.date_add("order_date", lateness_days)
+    orders = orders_loaded.withColumn("on_time", utc_day("loaded_at") <= deadline)
+    pays = counted.groupBy("order_id", utc_day("loaded_at").alias("pay_day")).agg(F.sum("paid_usd").alias("paid"))
+    keys = orders.filter("on_time").select("order_id", "order_date").distinct()
+    on_time_paid = keys.join(pays, "order_id").filter(F.col("pay_day") <= deadline).groupBy(
+        "order_id", "order_date").agg(F.sum("paid").alias("on_time_paid"))
+    rows = orders.join(on_time_paid, ["order_id", "order_date"], "left")
+    revenue = F.when(F.col("on_time"), F.coalesce("on_time_paid", F.lit(0)))
+    return rows.groupBy("order_date").agg(
+        F.count_if("on_time").alias("on_time_orders"), F.count_if(~F.col("on_time")).alias("late_orders"),
+        F.coalesce(F.sum(revenue), F.lit(0)).alias("_revenue")).select(
+        "order_date", "on_time_orders", "late_orders", money("_revenue").alias("total_revenue_usd"))
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables that state what each report returns;
 # the tests compare the Spark jobs with them.
@@ -575,3 +606,16 @@ ORDER_LATENESS_PROFILE_SQL = _sql.with_clean_tables(f"""
 cum AS (SELECT *, sum(order_rows) OVER (ORDER BY lateness_days) AS run, sum(order_rows) OVER () AS tot FROM per)
 SELECT CAST(lateness_days AS INTEGER) AS lateness_days, order_rows,
        {_sql.ratio_r2('run * 100', 'tot')} AS cumulative_pct FROM cum""")
+
+
+STREAMING_DAILY_REVENUE_WATERMARKED_SQL = _sql.with_clean_tables(f"""
+, o AS (SELECT *, CAST(timezone('UTC', loaded_at) AS DATE) <= order_date + INTERVAL {LATENESS_DAYS} DAY AS on_time
+        FROM clean_orders),
+p AS (SELECT order_id, CAST(timezone('UTC', loaded_at) AS DATE) AS pay_day, paid_usd FROM counted),
+r AS (SELECT o.src_file, o.src_line, o.order_id, o.order_date, o.on_time,
+             (SELECT sum(p.paid_usd) FROM p WHERE p.order_id = o.order_id
+                AND p.pay_day <= o.order_date + INTERVAL {LATENESS_DAYS} DAY) AS paid
+      FROM o)
+SELECT order_date, count(*) FILTER (WHERE on_time) AS on_time_orders, count(*) FILTER (WHERE NOT on_time) AS late_orders,
+       {_sql.r2("coalesce(sum(CASE WHEN on_time THEN coalesce(paid, 0) END), 0)")} AS total_revenue_usd
+FROM r GROUP BY order_date""")

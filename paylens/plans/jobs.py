@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import approx, cleaning, quality, reports, trends
+from paylens.plans import refresh
 from paylens.plans.tables import OrderTables
+from paylens.session import work_dir
 from paylens.sources.tables import RawTables
 
 
@@ -265,3 +267,19 @@ def file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_raw_lines(RawTables.read(spark, source_dir))
+
+
+# ------------------------------------------------------------- incremental
+
+def daily_report_partition_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the raw lines year by year of load time to a date-partitioned report.
+
+    The report table lives in a new folder under the session's work folder.
+    """
+    work = work_dir(spark, "daily-report")
+    return refresh.refresh_in_batches(spark, RawTables.read(spark, source_dir), f"{work}/report", work, "year")
+
+
+def streaming_daily_revenue_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return reports.daily_revenue_watermarked(t.orders_country, t.counted)
