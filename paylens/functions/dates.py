@@ -32,8 +32,25 @@ def parse_date(col: Column | str) -> Column:
     is the 3rd of April and 01/15/2023 the 15th of January. Year 0000 does
     not exist and is rejected.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        return F.expr(parse_date_sql(col))
+    c = col
     primary = F.try_to_date(F.regexp_replace(c, DATE_SHAPE, AS_YMD), "yyyy-M-d")
     fallback = F.when(c.rlike(MONTH_FIRST),
                       F.try_to_date(F.regexp_replace(c, MONTH_FIRST, MONTH_FIRST_AS_YMD), "yyyy-M-d"))
     return F.when(c.rlike(DATE_SHAPE) & ~c.contains("0000"), F.coalesce(primary, fallback))
+
+
+def parse_date_sql(name: str) -> str:
+    """Spark SQL text of ``parse_date`` for the column ``name``."""
+    ref = f"`{name}`"
+    primary = f"try_to_date(regexp_replace({ref}, '{_esc(DATE_SHAPE)}', '{AS_YMD}'), 'yyyy-M-d')"
+    fallback = (f"CASE WHEN {ref} RLIKE '{_esc(MONTH_FIRST)}' THEN try_to_date(regexp_replace({ref}, "
+                f"'{_esc(MONTH_FIRST)}', '{MONTH_FIRST_AS_YMD}'), 'yyyy-M-d') END")
+    return (f"CASE WHEN {ref} RLIKE '{_esc(DATE_SHAPE)}' AND NOT contains({ref}, '0000') "
+            f"THEN coalesce({primary}, {fallback}) END")
+
+
+def _esc(pattern: str) -> str:
+    """A regular expression inside a Spark SQL string literal (backslashes doubled)."""
+    return pattern.replace("\\", "\\\\")

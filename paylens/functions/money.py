@@ -24,7 +24,10 @@ _RATIO_SCALE = 7
 
 def rate_of(currency: Column | str, rates: Mapping[str, Decimal] = USD_RATES) -> Column:
     """Rate to US dollars of a normalized currency code; null when it has none."""
-    c = F.col(currency) if isinstance(currency, str) else currency
+    if isinstance(currency, str):
+        whens = " ".join(f"WHEN '{code}' THEN CAST({rate} AS {RATE_TYPE})" for code, rate in rates.items())
+        return F.expr(f"CASE `{currency}` {whens} END")
+    c = currency
     expr = None
     for code, rate in rates.items():
         value = F.lit(rate).cast(RATE_TYPE)

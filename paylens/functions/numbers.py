@@ -20,5 +20,6 @@ def parse_amount(col: Column | str, amount_type: str = AMOUNT_TYPE) -> Column:
     on are exact. ``try_cast`` keeps ANSI mode from failing on values too large
     for the type; they come out null like any other invalid amount.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(amount_type))
+    if isinstance(col, str):
+        return F.expr(f"CASE WHEN `{col}` RLIKE '{PLAIN_NUMBER}' THEN try_cast(`{col}` AS {amount_type}) END")
+    return F.when(col.rlike(PLAIN_NUMBER), col.try_cast(amount_type))

@@ -39,10 +39,34 @@ def null_if_missing(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -
 
 
 def clean_text(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """Missing tokens become null, then outer whitespace is stripped."""
+    """Missing tokens become null, then outer whitespace is stripped.
+
+    For a column given by name the expression is built from SQL text in one
+    call, which keeps plan construction cheap when many columns are cleaned.
+    """
+    if isinstance(col, str):
+        return F.expr(clean_text_sql(col, tokens))
     return strip_ws(null_if_missing(col, tokens))
 
 
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal of ``text``, every non-ASCII or control character escaped."""
+    out = []
+    for ch in text:
+        if ch == "'" or ch == "\\" or ord(ch) < 0x20 or ord(ch) > 0x7e:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def clean_text_sql(name: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
+    """Spark SQL text of ``clean_text`` for the column ``name``."""
+    ref = f"`{name}`"
+    token_list = ", ".join(_sql_string(t) for t in tokens)
+    return f"btrim(CASE WHEN {ref} IN ({token_list}) THEN NULL ELSE {ref} END, {_sql_string(WHITESPACE)})"
+
+
 def clean_code(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """A cleaned text value, upper-cased: ``' eur '`` becomes ``EUR``."""
     return F.upper(clean_text(col, tokens))

@@ -120,16 +120,20 @@ def parse_orders(raw_orders: DataFrame, rates: Mapping[str, Decimal] = USD_RATES
     """Cleaned order lines next to their raw text, one row per raw row.
 
     Cleaned columns keep their names; the raw text is kept as ``raw_<name>``.
-    ``rate`` is null for a currency without a rate.
+    ``rate`` is null for a currency without a rate. Text is cleaned in one
+    projection and parsed in the next, so each value is cleaned once per row.
     """
-    return raw_orders.select(
+    raw_cols = ("order_id", "customer_id", "order_date", "amount", "currency")
+    text = raw_orders.select(
         "src_file", "src_line", "loaded_at",
-        *[F.col(c).alias(f"raw_{c}") for c in ("order_id", "customer_id", "order_date", "amount", "currency")],
-        clean_text("order_id").alias("order_id"),
-        clean_text("customer_id").alias("customer_id"),
-        parse_date(clean_text("order_date")).alias("order_date"),
-        parse_amount(clean_text("amount")).alias("amount"),
-        clean_code("currency").alias("currency"),
+        *[F.col(c).alias(f"raw_{c}") for c in raw_cols],
+        *[clean_text(c).alias(c) for c in raw_cols])
+    return text.select(
+        "src_file", "src_line", "loaded_at", *[f"raw_{c}" for c in raw_cols],
+        "order_id", "customer_id",
+        parse_date("order_date").alias("order_date"),
+        parse_amount("amount").alias("amount"),
+        F.upper("currency").alias("currency"),
     ).withColumn("rate", rate_of("currency", rates))
 
 
@@ -162,14 +166,17 @@ def clean_orders(raw_orders: DataFrame, customers: DataFrame,
 
 def parse_payments(raw_payments: DataFrame, rates: Mapping[str, Decimal] = USD_RATES) -> DataFrame:
     """Cleaned payment lines next to their raw text, one row per raw row."""
-    return raw_payments.select(
+    raw_cols = ("payment_id", "order_id", "paid_amount", "currency", "status")
+    text = raw_payments.select(
         "src_file", "src_line", "loaded_at",
-        *[F.col(c).alias(f"raw_{c}") for c in ("payment_id", "order_id", "paid_amount", "currency", "status")],
-        clean_text("payment_id").alias("payment_id"),
-        clean_text("order_id").alias("order_id"),
-        parse_amount(clean_text("paid_amount")).alias("paid_amount"),
-        clean_code("currency").alias("currency"),
-        clean_code("status").alias("status"),
+        *[F.col(c).alias(f"raw_{c}") for c in raw_cols],
+        *[clean_text(c).alias(c) for c in raw_cols])
+    return text.select(
+        "src_file", "src_line", "loaded_at", *[f"raw_{c}" for c in raw_cols],
+        "payment_id", "order_id",
+        parse_amount("paid_amount").alias("paid_amount"),
+        F.upper("currency").alias("currency"),
+        F.upper("status").alias("status"),
     ).withColumn("rate", rate_of("currency", rates))
 
 
