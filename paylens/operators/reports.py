@@ -217,9 +217,12 @@ def spend_band(total: Column | str) -> Column:
 
 
 def customer_totals(enriched: DataFrame) -> DataFrame:
-    """Per customer: its country, order rows and exact total revenue."""
-    return enriched.groupBy("customer_id").agg(
-        F.max("country").alias("country"), *_revenue_aggs())
+    """Per customer: its country, order rows and exact total revenue.
+
+    Every customer has exactly one country (its current clean record), so
+    grouping by both keeps a plain hash aggregate.
+    """
+    return enriched.groupBy("customer_id", "country").agg(*_revenue_aggs())
 
 
 def customer_revenue_totals(enriched: DataFrame) -> DataFrame:
