@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions import duckdb_sql as _sql
 from paylens.operators import approx, cleaning, quality, reports, trends
 from paylens.plans import refresh
 from paylens.plans.tables import OrderTables
@@ -68,6 +69,42 @@ def enriched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _double(e.select(*cols), "amount", "total_paid_usd")
 
 
+def drop_missing_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customer lines that have an id and a country, before keeping the latest."""
+    recs = cleaning.customer_records(RawTables.read(spark, source_dir).customers).filter("valid")
+    return recs.select("src_file", "src_line", "customer_id", "name", "country")
+
+
+def filter_known_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines whose normalized currency has a rate, with that rate."""
+    parsed = cleaning.parse_orders(RawTables.read(spark, source_dir).orders)
+    return _double(parsed.filter(F.col("rate").isNotNull()).select(
+        "src_file", "src_line", "order_id", "currency", "rate"), "rate")
+
+
+def filter_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payment lines whose normalized status is PAID, whatever their amount."""
+    parsed = cleaning.parse_payments(RawTables.read(spark, source_dir).payments)
+    return parsed.filter(F.col("status") == "PAID").select(
+        "src_file", "src_line", "payment_id", "order_id", "raw_paid_amount", "currency", "status")
+
+
+def orders_with_known_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed order lines whose customer is a clean customer (a semi join, no country)."""
+    t = OrderTables.read(spark, source_dir)
+    parsed = cleaning.parse_orders(t.raw.orders).select(
+        "src_file", "src_line", "order_id", "customer_id", "order_date", "amount", "currency")
+    known = parsed.join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    return _double(known.select("src_file", "src_line", "order_id", "customer_id", "order_date", "amount",
+                                "currency"), "amount")
+
+
+def orders_with_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean order rows with their customer's country."""
+    t = OrderTables.read(spark, source_dir)
+    return _double(t.orders_country.select(*cleaning.ORDER_COLUMNS, "country"), "amount")
+
+
 def paid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     t = OrderTables.read(spark, source_dir)
     return _double(reports.paid_orders(t.orders, t.paid), "amount")
@@ -283,3 +320,24 @@ def daily_report_partition_refresh(spark: SparkSession, source_dir: str) -> Data
 def streaming_daily_revenue_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
     t = OrderTables.read(spark, source_dir)
     return reports.daily_revenue_watermarked(t.orders_country, t.counted)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the single cleaning
+# steps above return; the tests compare the jobs with them.
+
+DROP_MISSING_COUNTRY_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, customer_id, name, country FROM valid_cust""")
+
+FILTER_KNOWN_CURRENCY_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, order_id, currency, CAST(rate AS DOUBLE) AS rate FROM ord_rated WHERE rate IS NOT NULL""")
+
+FILTER_PAID_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, payment_id, order_id, raw_paid_amount, currency, status FROM pay WHERE status = 'PAID'""")
+
+ORDERS_WITH_KNOWN_CUSTOMER_SQL = _sql.with_clean_tables("""
+SELECT src_file, src_line, order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, currency
+FROM ord WHERE customer_id IN (SELECT customer_id FROM clean_customers)""")
+
+ORDERS_WITH_COUNTRY_SQL = _sql.with_clean_tables("""
+SELECT order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, currency, country FROM clean_orders""")

@@ -63,6 +63,13 @@ REFERENCE = {
     "reject_reason_summary": (jobs.reject_reason_summary, quality.REJECT_REASON_SUMMARY_SQL),
     "file_load_audit": (jobs.file_load_audit, quality.FILE_LOAD_AUDIT_SQL),
     "repeated_raw_lines": (jobs.repeated_raw_lines, quality.REPEATED_RAW_LINES_SQL),
+    "drop_missing_country": (jobs.drop_missing_country, jobs.DROP_MISSING_COUNTRY_SQL),
+    "filter_known_currency": (jobs.filter_known_currency, jobs.FILTER_KNOWN_CURRENCY_SQL),
+    "filter_paid": (jobs.filter_paid, jobs.FILTER_PAID_SQL),
+    "orders_with_known_customer": (jobs.orders_with_known_customer, jobs.ORDERS_WITH_KNOWN_CUSTOMER_SQL),
+    "orders_with_country": (jobs.orders_with_country, jobs.ORDERS_WITH_COUNTRY_SQL),
+    "streaming_daily_revenue_watermarked": (jobs.streaming_daily_revenue_watermarked,
+                                            reports.STREAMING_DAILY_REVENUE_WATERMARKED_SQL),
 }
 
 
