@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import reports, trends
 from paylens.plans.tables import OrderTables
-from paylens.session import work_dir
+from paylens.session import remove_own_folder, work_dir
 from paylens.sources.report_sink import write_report_csv, written_row_count
 
 ENRICHED_COLUMNS = ("order_id", "customer_id", "order_date", "amount", "currency", "country",
@@ -58,13 +59,15 @@ def run_etl(spark: SparkSession, tables: OrderTables, output_dir: str, staging_d
     DataFrame has one row per report with the number of data rows written,
     counted from the written files.
     """
-    enriched = materialize_enriched(spark, tables, f"{staging_dir.rstrip('/')}/enriched")
+    staged = f"{staging_dir.rstrip('/')}/enriched-{uuid.uuid4().hex}"
+    enriched = materialize_enriched(spark, tables, staged)
     counts = []
     for name, report in build_reports(enriched, tables.payments).items():
         path = f"{output_dir.rstrip('/')}/{name}"
         write_report_csv(report, path)
         counts.append(written_row_count(spark, path).select(
             F.lit(name).alias("report"), F.col("row_count").cast("long").alias("row_count")))
+    remove_own_folder(spark, staged)
     return reduce(DataFrame.unionByName, counts)
 
 
