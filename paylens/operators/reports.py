@@ -216,13 +216,15 @@ def spend_band(total: Column | str) -> Column:
     return expr
 
 
-def customer_totals(enriched: DataFrame) -> DataFrame:
-    """Per customer: its country, order rows and exact total revenue.
+def customer_totals(enriched: DataFrame, with_country: bool = True) -> DataFrame:
+    """Per customer: order rows and exact total revenue, and its country.
 
-    Every customer has exactly one country (its current clean record), so
-    grouping by both keeps a plain hash aggregate.
+    In enriched orders every customer has exactly one country (its current
+    clean record), so grouping by both keeps a plain hash aggregate. Without
+    ``with_country`` the totals are per customer id alone.
     """
-    return enriched.groupBy("customer_id", "country").agg(*_revenue_aggs())
+    keys = ["customer_id", "country"] if with_country else ["customer_id"]
+    return enriched.groupBy(*keys).agg(*_revenue_aggs())
 
 
 def customer_revenue_totals(enriched: DataFrame) -> DataFrame:
@@ -253,7 +255,7 @@ def customer_spend_segments(enriched: DataFrame) -> DataFrame:
     A global aggregate yields one row even for empty input, and ``stack``
     turns its four band counts into four rows, so empty bands show 0.
     """
-    return _band_counts(customer_totals(enriched), [])
+    return _band_counts(customer_totals(enriched, with_country=False), [])
 
 
 def country_spend_segments(enriched: DataFrame) -> DataFrame:
