@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the cleaning rules as plain SQL.
 
-They build the reference SQL the queries are tested against: the same rules
+They build the DuckDB statements the queries are tested against: the same rules
 written once more, for a different engine, from the same constants (missing
 tokens, whitespace, date forms, number pattern, rates). Each function takes a
 SQL expression and returns a SQL expression.

@@ -241,7 +241,7 @@ def enriched_orders(orders_country: DataFrame, paid: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables that state what each cleaning query
 # returns; the tests compare the Spark jobs with them.
 

@@ -432,7 +432,7 @@ def daily_revenue_watermarked(orders_loaded: DataFrame, counted: DataFrame, late
         F.coalesce(F.sum(revenue), F.lit(0)).alias("_revenue")).select(
         "order_date", "on_time_orders", "late_orders", money("_revenue").alias("total_revenue_usd"))
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables that state what each report returns;
 # the tests compare the Spark jobs with them.
 

@@ -322,7 +322,7 @@ def streaming_daily_revenue_watermarked(spark: SparkSession, source_dir: str) ->
     return reports.daily_revenue_watermarked(t.orders_country, t.counted)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables stating what the single cleaning
 # steps above return; the tests compare the jobs with them.
 

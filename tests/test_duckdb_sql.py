@@ -1,4 +1,4 @@
-"""Every job against its DuckDB reference SQL over the same raw tables."""
+"""Every job against a DuckDB statement of the same rules over the same raw tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from paylens.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, tabl
 
 from .conftest import assert_same_rows
 
-REFERENCE = {
+SQL_CHECKS = {
     "trim_text_columns": (jobs.trim_text_columns, cleaning.TRIM_TEXT_COLUMNS_SQL),
     "normalize_codes": (jobs.normalize_codes, cleaning.NORMALIZE_CODES_SQL),
     "normalize_order_dates": (jobs.normalize_order_dates, cleaning.NORMALIZE_ORDER_DATES_SQL),
@@ -84,9 +84,9 @@ def duckdb_rows(base_dir: str, sql: str):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
-    job, sql = REFERENCE[name]
+@pytest.mark.parametrize("name", sorted(SQL_CHECKS))
+def test_job_matches_duckdb_sql(spark, data_dir, name, scale):
+    job, sql = SQL_CHECKS[name]
     base = f"{data_dir}/{scale}"
     df = job(spark, base)
     columns, expected = duckdb_rows(base, sql)
