@@ -18,6 +18,7 @@ from paylens.functions.dates import parse_date
 from paylens.functions.money import rate_of, to_usd
 from paylens.functions.numbers import parse_amount
 from paylens.functions.text import clean_code, clean_text, normalize_code, strip_ws
+from paylens.operators.joins import join_to_unique, most_frequent
 from paylens.functions import duckdb_sql as _sql
 
 
@@ -145,10 +146,18 @@ def orders_with_country(raw_orders: DataFrame, customers: DataFrame,
     valid rows are shuffled; the inner join with the clean customers both
     checks that the customer is known and brings its country. Nothing is
     de-duplicated: repeated lines and re-sent order ids all stay.
+
+    A few customers (wholesale accounts) can place a large share of all
+    orders. The customers with the most order lines, found from the
+    customer-id column alone, have their orders spread over several join
+    tasks, so no single task receives all of one customer's orders.
     """
     valid = parse_orders(raw_orders, rates).filter(
         F.col("currency").isin(list(rates)) & F.col("amount").isNotNull() & F.col("order_date").isNotNull())
-    return valid.join(customers.select("customer_id", "country"), "customer_id", "inner").select(
+    hot = most_frequent(raw_orders.select(clean_text("customer_id").alias("customer_id")), "customer_id")
+    joined = join_to_unique(valid, customers.select("customer_id", "country"), "customer_id", hot,
+                            ["src_file", "src_line"])
+    return joined.select(
         "order_id", "customer_id", "order_date", "amount", "currency", "country",
         "src_file", "src_line", "loaded_at")
 
