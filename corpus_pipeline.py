@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.llm import bpe, language_id, toxicity
+from paylens.llm import bpe, decontamination, language_id, similarity_join, toxicity
 from paylens.llm.staging import staged
 
 
@@ -21,6 +21,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language_id.in_known_languages(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id."""
+    return similarity_join.one_of_each_class(spark, docs)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without a passage of the benchmark, so that models are not trained on what they are tested with."""
+    return decontamination.without_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, packed token ids and their number."""
     return bpe.with_tokens(docs, bpe.read_ranks())
@@ -29,6 +39,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 STAGES = [
     ("toxicity", drop_toxic),
     ("language_id", keep_known_languages),
+    ("near_copies", drop_near_copies),
+    ("decontamination", drop_benchmark_passages),
     ("tokens", encode_tokens),
 ]
 
