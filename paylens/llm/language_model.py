@@ -29,8 +29,8 @@ _END = 0xFF
 _END_WORD = -1
 
 # Each task gets at most so many byte sequences, or so many frequent words, at a time.
-BLOCK_GRAMS = 4_000_000
-FREQUENT_WORDS = 500_000
+BLOCK_GRAMS = 2_000_000
+FREQUENT_WORDS = 200_000
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +126,10 @@ def gram_probabilities(spark: SparkSession, grams: DataFrame) -> DataFrame:
 
 
 def _sorted_block(frame: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = frame.select("key", value).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows[value].to_numpy(float)
+    rows = frame.select("key", F.col(value).cast("float")).toArrow()
+    keys, values = (column.combine_chunks().to_numpy(zero_copy_only=False) for column in rows.columns)
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
