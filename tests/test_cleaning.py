@@ -60,13 +60,11 @@ def test_plain_numbers(spark):
 
 def test_clean_customers_keep_last_after_country_filter(spark):
     raw = raw_customers(spark, [
-        ("1", " Alice ", " us "), ("2", "Bob", "GB"), ("3", " Charlie ", "de"), ("4", "Diana", None),
-        ("1", "Alice Updated", "US"), ("5", "Eve", "  "), ("6", "Frank", "NA"), ("6", "Frank", "uk"),
-        ("7", "Gina", "FR"), ("7", "Gina new", "N/A"), (" 8\t", "Hugo", "Uk"), ("8w", "Ivy", "de"),
+        ("40", " Olga ", "fr"), ("41", "Pavel", None), ("40", "Olga Novak", "  "), ("42", "Quinn", "it"),
+        ("42", "Quinn Ross", "At"), ("43", "Rui", "NA"), (" 44\t", "Sam", "pt"), ("44x", "Tess", "no"), ("43", "Rui", "br"),
     ])
     got = {r.customer_id: (r.name, r.country) for r in cleaning.clean_customers(raw).collect()}
-    assert got == {"1": ("Alice Updated", "US"), "2": ("Bob", "GB"), "3": ("Charlie", "DE"),
-                   "6": ("Frank", "UK"), "7": ("Gina", "FR"), "8": ("Hugo", "UK"), "8w": ("Ivy", "DE")}
+    assert got == {"40": ("Olga", "FR"), "42": ("Quinn Ross", "AT"), "43": ("Rui", "BR"), "44": ("Sam", "PT"), "44x": ("Tess", "NO")}
 
 
 def test_keep_last_follows_file_order_across_files(spark):
@@ -89,20 +87,17 @@ def test_customer_quarantine_counts_add_up(spark):
 
 
 def _order_tables(spark):
-    customers = raw_customers(spark, [("1", "A", "US"), ("2", "B", "GB"), ("3", "C", "DE")])
+    customers = raw_customers(spark, [("c-red", "R", "SE"), ("c-blue", "B", "PL")])
     orders = raw_orders(spark, [
-        ("O1", "1", "15/01/2023", "100.50", "USD"), ("O2", "2", "2023-01-16", "200", "GBP"),
-        ("O3", "3", "17-01-2023", "50", "EUR"), ("O4", "1", "18/01/2023", "abc", "USD"),
-        ("O5", "99", "2023-01-19", "300", "USD"), ("O6", "2", "invalid_date", "100", "USD"),
-        ("O7", "3", "20/01/2023", "75.25", " eur "), ("O8", "1", "2023-01-21", "10", "JPY"),
-        ("O9", None, "2023-01-21", "10", "USD"), ("O1", "1", "15/01/2023", "100.50", "USD"),
+        ("X10", "c-red", "4/3/2024", "12.40", "EUR"), ("X11", "c-blue", "2024/03/05", "7", "GBP"),
+        ("X12", "c-blue", "30/02/2024", "9", "USD"), ("X13", "c-red", "2024-03-06", "12,50", "USD"),
+        ("X14", "c-red", "2024-03-06", "3", "SEK"), ("X15", "c-grey", "2024-03-06", "3", "USD"),
+        ("X16", None, "2024-03-06", "3", "USD"), ("X11", "c-blue", "2024/03/05", "7", "GBP"),
     ])
     payments = raw_payments(spark, [
-        ("P1", "O1", "50.00", "USD", "paid"), ("P2", "O1", "50.50", "USD", "PAID"),
-        ("P3", "O2", "200", "GBP", " Paid "), ("P4", "O3", "25", "EUR", "PAID"),
-        ("P5", "O3", "25", "EUR", "failed"), ("P6", "O1", "bad", "USD", "PAID"),
-        ("P7", "O4", "75", "USD", "PAID"), ("P8", "O5", "100", "JPY", "PAID"),
-        ("P9", None, "5", "USD", "PAID"), ("P10", "O7", "0", "EUR", "PAID"), ("P11", "O3", "-2", "EUR", "PAID"),
+        ("q1", "X10", "6", "EUR", "Paid"), ("q2", "X10", "3.5", "GBP", "PAID\t"), ("q3", "X11", "-1", "USD", "paid"),
+        ("q4", "X13", "8", "USD", "PAID"), ("q5", "X11", "5", "GBP", "pending"), ("q6", "X11", "five", "GBP", "paid"),
+        ("q7", "X11", "5", "CHF", "paid"), ("q8", None, "5", "USD", "paid"),
     ])
     return OrderTables(RawTables(customers, orders, payments))
 
@@ -110,21 +105,16 @@ def _order_tables(spark):
 def test_clean_orders_and_enrichment(spark):
     t = _order_tables(spark)
     orders = sorted((r.order_id, str(r.order_date), float(r.amount), r.currency) for r in t.orders.collect())
-    assert orders == [("O1", "2023-01-15", 100.5, "USD"), ("O1", "2023-01-15", 100.5, "USD"),
-                      ("O2", "2023-01-16", 200.0, "GBP"), ("O3", "2023-01-17", 50.0, "EUR"),
-                      ("O7", "2023-01-20", 75.25, "EUR")]
-    paid = {r.order_id: float(r.total_paid_usd) for r in t.paid.collect()}
-    assert paid == {"O1": 100.5, "O2": 260.0, "O3": 25.3, "O4": 75.0, "O7": 0.0}
+    assert orders == [("X10", "2024-03-04", 12.4, "EUR")] + [("X11", "2024-03-05", 7.0, "GBP")] * 2
+    assert {r.order_id: float(r.total_paid_usd) for r in t.paid.collect()} == {"X10": 11.15, "X11": -1.0, "X13": 8.0}
     enriched = sorted((r.order_id, r.country, float(r.total_paid_usd)) for r in t.enriched.collect())
-    assert enriched == [("O1", "US", 100.5), ("O1", "US", 100.5), ("O2", "GB", 260.0),
-                        ("O3", "DE", 25.3), ("O7", "DE", 0.0)]
+    assert enriched == [("X10", "SE", 11.15)] + [("X11", "PL", -1.0)] * 2
 
 
 def test_order_and_payment_quarantine_reasons(spark):
     t = _order_tables(spark)
     orders = {r.order_id: r.reason for r in quality.order_quarantine(t.raw.orders, t.customers).collect()}
-    assert orders == {"O4": "amount", "O5": "customer", "O6": "date", "O8": "currency", "O9": "customer"}
+    assert orders == {"X12": "date", "X13": "amount", "X14": "currency", "X15": "customer", "X16": "customer"}
     payments = {r.payment_id: r.reason for r in quality.payment_quarantine(t.raw.payments).collect()}
-    assert payments == {"P5": "status", "P6": "amount", "P8": "currency", "P9": "order"}
-    kept = t.orders.count() + len(orders)
-    assert kept == t.raw.orders.count()
+    assert payments == {"q5": "status", "q6": "amount", "q7": "currency", "q8": "order"}
+    assert t.orders.count() + len(orders) == t.raw.orders.count()

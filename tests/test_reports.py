@@ -20,67 +20,56 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-CORE = [
-    ("O1", "1", "2023-01-01", 100, "USD", "US", 100), ("O2", "1", "2023-01-01", 200, "USD", "US", 200),
-    ("O3", "2", "2023-01-01", 150, "GBP", "GB", 195), ("O4", "2", "2023-01-02", 50, "EUR", "GB", 0),
-    ("O5", "3", "2023-01-02", 300, "USD", "DE", 300), ("O6", "3", "2023-01-02", 75, "EUR", "DE", 82.5),
-]
-
-EXTRA = [
-    ("O1", "1", "2023-01-02", 100, "USD", "US", 100), ("O2", "1", "2023-01-03", 200, "EUR", "DE", 220),
-    ("O3", "2", "2023-01-03", 150, "GBP", "GB", 0), ("O4", "3", "2023-01-04", 50, "USD", "US", 0),
+SALES = [
+    ("A1", "k1", "2024-05-06", 20, "GBP", "NO", 26), ("A2", "k1", "2024-05-06", 30, "USD", "NO", 0),
+    ("A3", "k2", "2024-05-07", 10, "EUR", "CH", 11), ("A4", "k3", "2024-05-08", 5, "USD", "CH", 4),
+    ("A5", "k3", "2024-05-08", 250, "USD", "NO", 250),
 ]
 
 
 def test_core_reports(spark):
-    e = enriched(spark, CORE)
+    e = enriched(spark, SALES)
     assert sorted((str(d), c, n, r) for d, c, n, r in rows(reports.daily_revenue_by_country(e))) == [
-        ("2023-01-01", "GB", 1, 195.0), ("2023-01-01", "US", 2, 300.0),
-        ("2023-01-02", "DE", 2, 382.5), ("2023-01-02", "GB", 1, 0.0)]
-    assert sorted(rows(reports.customer_metrics(e))) == [
-        ("1", 2, 150.0, 200.0), ("2", 2, 97.5, 195.0), ("3", 2, 191.25, 300.0)]
-    assert sorted(rows(reports.country_metrics(e))) == [
-        ("DE", 191.25, 382.5), ("GB", 97.5, 195.0), ("US", 150.0, 300.0)]
+        ("2024-05-06", "NO", 2, 26.0), ("2024-05-07", "CH", 1, 11.0), ("2024-05-08", "CH", 1, 4.0), ("2024-05-08", "NO", 1, 250.0)]
+    assert sorted(rows(reports.customer_metrics(e))) == [("k1", 2, 13.0, 26.0), ("k2", 1, 11.0, 11.0), ("k3", 2, 127.0, 250.0)]
+    assert sorted(rows(reports.country_metrics(e))) == [("CH", 7.5, 15.0), ("NO", 92.0, 276.0)]
 
 
 def test_payment_health(spark):
-    e = enriched(spark, EXTRA)
+    e = enriched(spark, SALES)
     orders = e.select("order_id", "customer_id", "order_date", "amount", "currency")
-    paid = e.filter(F.col("order_id").isin("O1", "O2")).select("order_id")
-    assert rows(reports.payment_rate(orders, paid)) == [(4, 2, 50.0)]
+    assert rows(reports.payment_rate(orders, e.filter("order_id != 'A2'").select("order_id"))) == [(5, 4, 80.0)]
     assert sorted(rows(reports.order_payment_gap(e))) == [
-        ("O1", "1", 100.0, 100.0, 0.0), ("O2", "1", 220.0, 220.0, 0.0),
-        ("O3", "2", 195.0, 0.0, 195.0), ("O4", "3", 50.0, 0.0, 50.0)]
+        ("A1", "k1", 26.0, 26.0, 0.0), ("A2", "k1", 30.0, 0.0, 30.0), ("A3", "k2", 11.0, 11.0, 0.0),
+        ("A4", "k3", 5.0, 4.0, 1.0), ("A5", "k3", 250.0, 250.0, 0.0)]
     payments = raw_payments(spark, [
-        ("P1", "O1", "80", "USD", "PAID"), ("P2", "O1", "20", "USD", "PAID"), ("P3", "O2", "220", "EUR", " paid "),
-        ("P4", "O3", "150", "GBP", "FAILED"), ("P5", "O4", "50", "USD", "refunded"),
-        ("P6", "O4", "1", "USD", None), ("P7", "O9", "1", "USD", "PAID"), ("P8", "O3", "1", "USD", "\t"),
+        ("r1", "A1", "20", "GBP", "paid "), ("r2", "A2", "30", "USD", "Failed"), ("r3", "A2", "30", "USD", "failed"),
+        ("r4", "A4", "4", "USD", "PAID"), ("r5", "A4", "1", "USD", None), ("r6", "ZZ", "1", "USD", "PAID"), ("r7", "A3", "1", "USD", " "),
     ])
     from paylens.operators.cleaning import parse_payments
     got = sorted((str(d), s, n) for d, s, n in rows(reports.payment_status_breakdown(parse_payments(payments), orders)))
-    assert got == [("2023-01-02", "PAID", 2), ("2023-01-03", "", 1), ("2023-01-03", "FAILED", 1),
-                   ("2023-01-03", "PAID", 1), ("2023-01-04", "REFUNDED", 1)]
+    assert got == [("2024-05-06", "FAILED", 2), ("2024-05-06", "PAID", 1), ("2024-05-07", "", 1), ("2024-05-08", "PAID", 1)]
 
 
 def test_customer_behavior(spark):
-    e = enriched(spark, EXTRA)
+    e = enriched(spark, SALES)
     assert sorted((c, str(d), v) for c, d, v in rows(reports.avg_ticket_over_time(e))) == [
-        ("1", "2023-01-02", 100.0), ("1", "2023-01-03", 220.0), ("2", "2023-01-03", 0.0), ("3", "2023-01-04", 0.0)]
-    assert rows(reports.customer_spend_segments(e)) == [
-        ("$0 (no revenue)", 2), ("$0.01–50", 0), ("$50.01–200", 0), ("$200+", 1)]
-    assert rows(reports.repurchase_rate(e)) == [(3, 2, 1, 33.33)]
-    assert rows(reports.revenue_by_weekday(e)) == [("Monday", 1, 100.0), ("Tuesday", 2, 220.0), ("Wednesday", 1, 0.0)]
+        ("k1", "2024-05-06", 13.0), ("k2", "2024-05-07", 11.0), ("k3", "2024-05-08", 127.0)]
+    assert [r[1] for r in rows(reports.customer_spend_segments(e))] == [0, 2, 0, 1]
+    assert rows(reports.repurchase_rate(e)) == [(3, 1, 2, 66.67)]
+    assert rows(reports.revenue_by_weekday(e)) == [("Monday", 2, 26.0), ("Tuesday", 1, 11.0), ("Wednesday", 2, 254.0)]
     assert sorted(rows(reports.revenue_by_original_currency(e))) == [
-        ("EUR", 1, 220.0, 200.0, 68.75), ("GBP", 1, 0.0, 150.0, 0.0), ("USD", 2, 100.0, 150.0, 31.25)]
+        ("EUR", 1, 11.0, 10.0, 3.78), ("GBP", 1, 26.0, 20.0, 8.93), ("USD", 3, 254.0, 285.0, 87.29)]
 
 
 def test_daily_series(spark):
-    e = enriched(spark, [(f"O{d}", "1", f"2023-01-{d:02d}", 1, "USD", "US", 10 * d) for d in range(1, 11)])
+    days = ["02-26", "02-27", "02-28", "02-29", "03-01", "03-02", "03-03", "03-04"]
+    e = enriched(spark, [(day, "1", f"2024-{day}", 1, "USD", "US", v) for day, v in zip(days, [40, 50, 25, 25, 100, 60, 120, 8])])
     dod = rows(trends.daily_revenue_dod_change(e).orderBy("order_date"))
-    assert [r[2] for r in dod] == [None] + [10.0] * 9
-    assert [r[3] for r in dod] == [None, 100.0, 50.0, 33.33, 25.0, 20.0, 16.67, 14.29, 12.5, 11.11]
+    assert [r[2] for r in dod] == [None, 10.0, -25.0, 0.0, 75.0, -40.0, 60.0, -112.0]
+    assert [r[3] for r in dod] == [None, 25.0, -50.0, 0.0, 300.0, -40.0, 100.0, -93.33]
     ma = rows(trends.revenue_moving_avg_7d(e).orderBy("order_date"))
-    assert [r[2] for r in ma] == [10.0, 15.0, 20.0, 25.0, 30.0, 35.0, 40.0, 50.0, 60.0, 70.0]
+    assert [r[2] for r in ma] == [40.0, 45.0, 38.33, 35.0, 48.0, 50.0, 60.0, 55.43]
 
 
 def test_series_counts_rows_not_days_and_zero_days(spark):
