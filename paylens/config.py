@@ -51,6 +51,5 @@ LATENESS_DAYS = 7
 # Origin of the day axis of the spend-trend slope.
 TREND_ORIGIN = "2023-01-01"
 
-# Internal exact types: amounts as parsed, conversion rates, USD values.
+# Internal exact type of amounts as parsed.
 AMOUNT_TYPE = "decimal(24,6)"
-RATE_TYPE = "decimal(2,1)"

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paylens.config import RATE_TYPE, USD_RATES
+from paylens.config import USD_RATES
 
 # Decimal type that ratio inputs are brought to before scaling to integers:
 # twenty integer digits and seven fraction digits, the scale of USD values.
@@ -22,17 +22,26 @@ _RATIO_INPUT = "decimal(27,7)"
 _RATIO_SCALE = 7
 
 
+def rate_type(rates: Mapping[str, Decimal]) -> str:
+    """The smallest decimal type that holds every rate with all its digits."""
+    parts = [rate.as_tuple() for rate in rates.values()]
+    scale = max((max(-part.exponent, 0) for part in parts), default=0)
+    whole = max((max(len(part.digits) + part.exponent, 1) for part in parts), default=1)
+    return f"decimal({whole + scale},{scale})"
+
+
 def rate_of(currency: Column | str, rates: Mapping[str, Decimal] = USD_RATES) -> Column:
     """Rate to US dollars of a normalized currency code; null when it has none."""
+    kind = rate_type(rates)
     if isinstance(currency, str):
-        whens = " ".join(f"WHEN '{code}' THEN CAST({rate} AS {RATE_TYPE})" for code, rate in rates.items())
+        whens = " ".join(f"WHEN '{code}' THEN CAST({rate} AS {kind})" for code, rate in rates.items())
         return F.expr(f"CASE `{currency}` {whens} END")
     c = currency
     expr = None
     for code, rate in rates.items():
-        value = F.lit(rate).cast(RATE_TYPE)
+        value = F.lit(rate).cast(kind)
         expr = F.when(c == code, value) if expr is None else expr.when(c == code, value)
-    return expr.otherwise(F.lit(None).cast(RATE_TYPE))
+    return expr.otherwise(F.lit(None).cast(kind))
 
 
 def to_usd(amount: Column | str, currency: Column | str,
@@ -65,9 +74,9 @@ def ratio_r2(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     a = (n.cast(_RATIO_INPUT) * F.lit(10 ** (_RATIO_SCALE + digits))).cast("decimal(38,0)")
     b = (d.cast(_RATIO_INPUT) * F.lit(10 ** _RATIO_SCALE)).cast("decimal(38,0)")
     abs_a, abs_b = F.abs(a), F.abs(b)
-    q = F.call_function("div", abs_a, abs_b)
-    rem = abs_a - q * abs_b
+    rem = abs_a % abs_b
+    q = ((abs_a - rem) / abs_b).cast("decimal(38,0)")
     bump = F.when((rem * 2 > abs_b) | ((rem * 2 == abs_b) & (q % 2 == 1)), 1).otherwise(0)
-    units = (q + bump).cast("long")
+    units = q + bump
     signed = F.when((a < 0) != (b < 0), -units).otherwise(units)
     return F.when(b != 0, signed.cast("double") / F.lit(10.0 ** digits))

@@ -99,6 +99,13 @@ def latest_per_customer(records: DataFrame) -> DataFrame:
         "customer_id", F.col("last.name").alias("name"), F.col("last.country").alias("country"))
 
 
+def customer_countries(raw_customers: DataFrame) -> DataFrame:
+    """Id and country of each current clean customer, for joins: names are neither read nor shuffled."""
+    last = F.max(F.struct("src_file", "src_line", "country")).alias("last")
+    return customer_records(raw_customers).filter("valid").groupBy("customer_id").agg(last).select(
+        "customer_id", F.col("last.country").alias("country"))
+
+
 def clean_customers(raw_customers: DataFrame) -> DataFrame:
     """Current clean record per customer id.
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def most_frequent(keys: DataFrame, key: str, top: int = 16) -> DataFrame:
+def most_frequent(keys: DataFrame, key: str, top: int = 64) -> DataFrame:
     """The ``top`` most frequent values of ``key``: at most ``top`` rows.
 
+    Every value that has more than one in ``top`` of all rows is among them.
+
     Counting is a partial aggregate (combined map-side), and the top values
     are picked per partition before they are merged, so this stays cheap even
     when one value holds a third of all rows.

@@ -37,7 +37,8 @@ class OrderTables:
     @cached_property
     def orders_country(self) -> DataFrame:
         """Clean order rows with country and load columns."""
-        return cleaning.orders_with_country(self.raw.orders, self.customers, self.rates)
+        countries = cleaning.customer_countries(self.raw.customers)
+        return cleaning.orders_with_country(self.raw.orders, countries, self.rates)
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -9,40 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paylens.sources.tables import ORDER_COLUMNS
 
+def read_landing_csv(spark: SparkSession, root: str, columns: Sequence[str],
+                     pattern: str = "*.csv", most_columns: int = 100) -> DataFrame:
+    """Every data line of the CSV files under ``root``, as text, with file, line and landing time.
 
-def read_landing_csv(spark: SparkSession, root: str, columns: Sequence[str] = ORDER_COLUMNS,
-                     pattern: str = "**/*.csv") -> DataFrame:
-    """Every data line of the CSV files under ``root``, as text, with file and line.
-
-    Columns are bound by header name: the expected names form the schema and
-    ``enforceSchema`` is off, so Spark checks each file's header against them
-    instead of silently binding by position. Values stay text and untrimmed;
-    quotes are removed (a doubled quote is a quote), an empty field is null.
+    Each file's own header says which field is which, so files may order their
+    columns differently, have others as well (up to ``most_columns`` in all) or
+    lack some, which are then null. Values stay text and untrimmed; quotes are
+    removed (a doubled quote is a quote), an empty field is null.
 
     ``src_file`` is the file's path below ``root``; ``src_line`` numbers the
-    data lines of a file from 1. Each file is read whole by one task
-    (``multiLine``, which also keeps quoted line breaks inside a field), so
-    ids from ``monotonically_increasing_id`` run consecutively within a file;
-    a line's number is its id minus the file's first id. The first ids come
+    data lines of a file from 1; ``loaded_at`` is when the file was last written.
+    Each file is read whole by one task (``multiLine``, which also keeps quoted
+    line breaks inside a field), so ids from ``monotonically_increasing_id`` run
+    consecutively within a file, from its header on. Header and first id come
     from an aggregate with one row per file.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns])
+    fields = [f"field_{i}" for i in range(most_columns)]
     lines = (
-        spark.read.schema(schema)
-        .option("header", True).option("enforceSchema", False)
-        .option("multiLine", True).option("quote", '"').option("escape", '"')
-        .option("recursiveFileLookup", True).option("pathGlobFilter", pattern.rsplit("/", 1)[-1])
+        spark.read.schema(StructType([StructField(c, StringType()) for c in fields]))
+        .option("header", False).option("multiLine", True).option("quote", '"').option("escape", '"')
+        .option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
         .csv(root)
-        .select("*", F.col("_metadata.file_path").alias("_path"),
-                F.monotonically_increasing_id().alias("_id"))
+        .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_modification_time").alias("loaded_at"), F.monotonically_increasing_id().alias("id"))
     )
-    first = lines.groupBy("_path").agg(F.min("_id").alias("_first"))
+    heads = lines.groupBy("path").agg(F.min(F.struct("id", "fields")).alias("head")).select(
+        "path", F.col("head.id").alias("first"), F.transform("head.fields", F.trim).alias("header"))
     below_root = re.escape(root.rstrip("/").split("://")[-1]) + "/(.+)$"
-    numbered = lines.join(first, "_path").select(
-        F.regexp_extract("_path", below_root, 1).alias("src_file"),
-        (F.col("_id") - F.col("_first") + 1).alias("src_line"),
-        *columns)
-    return numbered
-
+    # File paths come URL-encoded, with plus signs as they are.
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return lines.join(heads, "path").where("id > first").select(
+        F.regexp_extract(path, below_root, 1).alias("src_file"), (F.col("id") - F.col("first")).alias("src_line"), "loaded_at",
+        *[F.get("fields", F.array_position("header", c).cast("int") - 1).alias(c) for c in columns])

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paylens.sources.csv_landing import read_landing_csv
+
 RAW_CUSTOMERS = "raw_customers"
 RAW_ORDERS = "raw_orders"
 RAW_PAYMENTS = "raw_payments"
@@ -27,25 +29,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Lazily scan one Parquet table; filters and projections reach the scan.
-
-    A scan is split by Parquet row groups. A table with fewer splits than the
-    cluster has cores (a small table written as a single row group) is hash
-    partitioned on its line key first, so the text parsing that follows runs
-    on every core; hash partitioning is deterministic, so a retried task
-    sends every line to the same place. A large table already has many
-    splits and is read as it is, with no extra shuffle.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if scan_partitions(df) < cores and {"src_file", "src_line"} <= set(df.columns):
-        df = df.repartition(cores, "src_file", "src_line")
-    return df
-
-
-def scan_partitions(df: DataFrame) -> int:
-    """Number of input partitions Spark plans for a scan (lists files, reads no rows)."""
-    return df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    """Lazily scan one Parquet table; filters and projections reach the scan."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 @dataclass(frozen=True)
@@ -63,3 +48,12 @@ class RawTables:
             orders=read_table(spark, base_dir, RAW_ORDERS),
             payments=read_table(spark, base_dir, RAW_PAYMENTS),
         )
+
+    @classmethod
+    def read_csv(cls, spark: SparkSession, customers: str, orders: str, payments: str) -> "RawTables":
+        """The same tables from three folders of CSV files, as the systems deliver them."""
+        return cls(
+            customers=read_landing_csv(spark, customers, CUSTOMER_COLUMNS),
+            orders=read_landing_csv(spark, orders, ORDER_COLUMNS),
+            payments=read_landing_csv(spark, payments, PAYMENT_COLUMNS),
+        )
