@@ -175,6 +175,26 @@ def payment_status_by_country(payments: DataFrame, enriched: DataFrame) -> DataF
     return pairs.groupBy("country", "status").agg(F.sum("attempts").alias("count"))
 
 
+def refund_exposure_by_country(payments: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Refunded payment attempts and their USD value per customer country.
+
+    Revenue never subtracts refunds; this shows how much that leaves out. Refunds
+    are summed per order before the join. One without a valid amount or a known
+    currency counts as an attempt and adds no value.
+    """
+    refunds = payments.filter((F.col("status") == "REFUNDED") & F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.coalesce(F.sum(F.col("paid_amount") * F.col("rate")), F.lit(0)).alias("usd"))
+    return refunds.join(enriched.select("order_id", "country"), "order_id").groupBy("country").agg(
+        F.sum("attempts").alias("refunded_payments"), money(F.sum("usd")).alias("refunded_usd"))
+
+
+def settlement_instalments(counted: DataFrame, order_id: str = "1000") -> DataFrame:
+    """Counted payments on the marketplace settlement order per day of landing, with their USD sum."""
+    return counted.filter(F.col("order_id") == order_id).groupBy(F.to_date("loaded_at").alias("payment_date")).agg(
+        F.count(F.lit(1)).alias("payment_count"), money(F.sum("paid_usd")).alias("total_paid_usd"))
+
+
 def payments_with_order_date(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Each raw payment attempt paired with the date of each clean row of its order."""
     return payments.filter(F.col("order_id").isNotNull()).join(

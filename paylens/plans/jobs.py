@@ -165,6 +165,15 @@ def payment_status_by_country(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.payment_status_by_country(t.payments, t.enriched)
 
 
+def refund_exposure_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return reports.refund_exposure_by_country(t.payments, t.enriched)
+
+
+def settlement_instalments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.settlement_instalments(OrderTables.read(spark, source_dir).counted)
+
+
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     t = OrderTables.read(spark, source_dir)
     return reports.orphan_payments(t.paid, t.orders)

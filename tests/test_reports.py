@@ -173,3 +173,15 @@ def test_csv_report_text(spark):
     parts = [open(os.path.join(folder, f)).read().splitlines() for f in os.listdir(folder) if f.endswith(".csv")]
     assert all(p[0] == "a,b,c,d,e" for p in parts)
     assert [line for p in parts for line in p[1:]] == ["10000000,Infinity,12.3, padded ,"]
+
+
+def test_refunds_and_settlement(spark):
+    from paylens.operators.cleaning import counted_payments, parse_payments
+    payments = raw_payments(spark, [
+        ("s1", "A1", "10", "EUR", " refunded"), ("s2", "A1", "ten", "EUR", "REFUNDED"), ("s3", "A3", "-2", "GBP", "Refunded"),
+        ("s4", None, "5", "USD", "REFUNDED"), ("s5", " 1000", "5", "GBP", "paid"), ("s6", "1000", "-1", "USD", "PAID"),
+        ("s7", "1000", "5", "USD", "FAILED"),
+    ])
+    assert sorted(rows(reports.refund_exposure_by_country(parse_payments(payments), enriched(spark, SALES)))) == [
+        ("CH", 1, -2.6), ("NO", 2, 11.0)]
+    assert [(str(d), n, usd) for d, n, usd in rows(reports.settlement_instalments(counted_payments(payments)))] == [("2023-01-02", 2, 5.5)]
