@@ -51,5 +51,9 @@ LATENESS_DAYS = 7
 # Origin of the day axis of the spend-trend slope.
 TREND_ORIGIN = "2023-01-01"
 
-# Internal exact type of amounts as parsed.
-AMOUNT_TYPE = "decimal(24,6)"
+# Exact type of amounts that are summed. A larger amount is an error, not a
+# missing value.
+AMOUNT_TYPE = "decimal(31,6)"
+
+# Exact type of amounts that a result shows one by one, with room for a rate.
+LINE_AMOUNT_TYPE = "decimal(35,14)"

@@ -14,12 +14,12 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_amount(col: Column | str, amount_type: str = AMOUNT_TYPE) -> Column:
-    """Exact decimal value of a trimmed plain-number text, else null.
+    """Value of a trimmed plain-number text, else null.
 
-    The value becomes a decimal, not a double, so that sums and rounding later
-    on are exact. ``try_cast`` keeps ANSI mode from failing on values too large
-    for the type; they come out null like any other invalid amount.
+    The value becomes a decimal by default, so that sums and rounding later on
+    are exact. A number too large for the type raises an error (in ANSI mode,
+    Spark's default): it is a valid amount, so dropping it would be wrong.
     """
     if isinstance(col, str):
-        return F.expr(f"CASE WHEN `{col}` RLIKE '{PLAIN_NUMBER}' THEN try_cast(`{col}` AS {amount_type}) END")
-    return F.when(col.rlike(PLAIN_NUMBER), col.try_cast(amount_type))
+        return F.expr(f"CASE WHEN `{col}` RLIKE '{PLAIN_NUMBER}' THEN CAST(`{col}` AS {amount_type}) END")
+    return F.when(col.rlike(PLAIN_NUMBER), col.cast(amount_type))

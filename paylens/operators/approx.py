@@ -7,10 +7,13 @@ whatever its number of rows, and they merge map-side before the shuffle.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.config import TOP_K
+from paylens.plans.tables import OrderTables
 
 PAID = "total_paid_usd"
 
@@ -45,16 +48,18 @@ def approx_top_customers_by_revenue(enriched: DataFrame, k: int = TOP_K) -> Data
         "customer_id", F.col("_revenue").cast("double").alias("revenue_est"))
 
 
-def sampled_revenue_by_country(enriched: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Orders and revenue per country estimated from a Bernoulli sample of rows.
+def sampled_revenue_by_country(tables: OrderTables, fraction: float = 0.1) -> DataFrame:
+    """Orders and revenue per country estimated from a sample of the raw order lines.
 
-    Each row is kept with probability ``fraction``; counts and sums of the
-    sample are scaled by ``1 / fraction``. The sample is drawn per partition
-    as the rows stream by, so it costs one pass and no shuffle of the rows
-    left out.
+    A line is in the sample if the hash of its file and line number falls into
+    the first ``fraction`` of all hash values, so the sample is the same on any
+    cluster. It is taken before anything is parsed or joined; counts and sums
+    are scaled by ``1 / fraction``.
     """
-    sample = enriched.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.groupBy("country").agg(
+    steps = 1_000_000
+    drawn = F.pmod(F.xxhash64("src_file", "src_line"), F.lit(steps)) < round(fraction * steps)
+    raw = replace(tables.raw, orders=tables.raw.orders.filter(drawn))
+    return OrderTables(raw, tables.rates).enriched.groupBy("country").agg(
         F.count(F.lit(1)).alias("sampled_rows"), F.sum(PAID).alias("_revenue")).select(
         "country", F.lit(fraction).alias("sample_fraction"), "sampled_rows",
         F.round(F.col("sampled_rows") / F.lit(fraction)).cast("long").alias("est_total_orders"),

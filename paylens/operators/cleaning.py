@@ -12,8 +12,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from paylens.config import PAID_STATUS, USD_RATES
+from paylens.config import LINE_AMOUNT_TYPE, PAID_STATUS, USD_RATES
 from paylens.functions.dates import parse_date
 from paylens.functions.money import rate_of, to_usd
 from paylens.functions.numbers import parse_amount
@@ -61,7 +62,7 @@ def coerce_amounts(raw_orders: DataFrame) -> DataFrame:
     parsed = raw_orders.select(
         "src_file", "src_line",
         F.col("amount").alias("amount_raw"),
-        parse_amount(clean_text("amount")).alias("amount"),
+        parse_amount(clean_text("amount"), "double").alias("amount"),
     )
     return parsed.filter(F.col("amount").isNotNull())
 
@@ -86,9 +87,11 @@ def customer_records(raw_customers: DataFrame, *keep: Column) -> DataFrame:
     )
 
 
-def latest_per_customer(records: DataFrame) -> DataFrame:
+def latest_per_customer(records: DataFrame, *position: str) -> DataFrame:
     """The last line in file order per customer id, as (customer_id, name, country).
 
+    ``position`` may name ``src_file`` and ``src_line`` to keep them as well.
+
     A maximum over the struct (src_file, src_line, name, country) picks the last
     line; repeated deliveries of a line are equal in every field, so ties are
     harmless. Being an aggregate, it is combined map-side before the shuffle,
@@ -96,7 +99,7 @@ def latest_per_customer(records: DataFrame) -> DataFrame:
     """
     last = F.max(F.struct("src_file", "src_line", "name", "country")).alias("last")
     return records.groupBy("customer_id").agg(last).select(
-        "customer_id", F.col("last.name").alias("name"), F.col("last.country").alias("country"))
+        "customer_id", *[F.col(f"last.{c}").alias(c) for c in ("name", "country", *position)])
 
 
 def customer_countries(raw_customers: DataFrame) -> DataFrame:
@@ -203,6 +206,7 @@ def convert_payments_to_usd(raw_payments: DataFrame, rates: Mapping[str, Decimal
     """
     return (
         parse_payments(raw_payments, rates)
+        .withColumn("paid_amount", parse_amount(clean_text("raw_paid_amount"), LINE_AMOUNT_TYPE))
         .filter(F.col("currency").isin(list(rates)) & F.col("paid_amount").isNotNull())
         .select("src_file", "src_line", "payment_id", "currency", "paid_amount",
                 (F.col("paid_amount") * F.col("rate")).alias("paid_amount_usd"))
@@ -231,10 +235,13 @@ def paid_per_order(counted: DataFrame) -> DataFrame:
 
     Summing before any join keeps an order from being counted once per
     payment. The partial aggregate runs map-side, so an order id that carries
-    a large share of all payments is combined before the shuffle.
+    a large share of all payments is combined before the shuffle. The total
+    leaves one digit of the widest decimal free, so that its difference to an
+    order's amount is exact too.
     """
+    total_type = DecimalType(37, counted.schema["paid_usd"].dataType.scale)
     return counted.groupBy("order_id").agg(
-        F.sum("paid_usd").alias("total_paid_usd"),
+        F.sum("paid_usd").cast(total_type).alias("total_paid_usd"),
         F.count(F.lit(1)).alias("payment_rows"),
     )
 

@@ -28,13 +28,15 @@ def join_to_unique(left: DataFrame, right: DataFrame, key: str, hot: DataFrame,
     Rows of ``left`` whose key is in ``hot`` are spread over ``salts`` join
     partitions by a hash of ``spread_by`` (deterministic, so a retried task
     sends a row to the same place); the single ``right`` row of each hot key
-    is copied once per salt. Other keys join as usual with salt 0. ``hot``
+    is copied once per salt. Rows without a key match nothing and are spread
+    over all partitions. Other keys join as usual with salt 0. ``hot``
     has a fixed maximum size (see ``most_frequent``), which is what makes
     broadcasting it safe. The result has exactly the rows of the plain join.
     """
     marker = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     salted_left = left.join(marker, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+        .when(F.col(key).isNull(), F.xxhash64(*spread_by)).otherwise(F.lit(0))
     ).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.join(marker, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")

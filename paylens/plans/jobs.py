@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions import duckdb_sql as _sql
 from paylens.operators import approx, cleaning, quality, reports, trends
+from paylens.operators.joins import join_to_unique, most_frequent
 from paylens.plans import refresh
 from paylens.plans.tables import OrderTables
 from paylens.session import work_dir
@@ -90,11 +91,12 @@ def filter_paid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_with_known_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed order lines whose customer is a clean customer (a semi join, no country)."""
+    """Parsed order lines whose customer is a clean customer (no country)."""
     t = OrderTables.read(spark, source_dir)
     parsed = cleaning.parse_orders(t.raw.orders).select(
         "src_file", "src_line", "order_id", "customer_id", "order_date", "amount", "currency")
-    known = parsed.join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    known = join_to_unique(parsed, cleaning.customer_countries(t.raw.customers).select("customer_id"), "customer_id",
+                           most_frequent(parsed, "customer_id"), ["src_file", "src_line"])
     return _double(known.select("src_file", "src_line", "order_id", "customer_id", "order_date", "amount",
                                 "currency"), "amount")
 
@@ -285,22 +287,30 @@ def approx_top_customers_by_revenue(spark: SparkSession, source_dir: str) -> Dat
 
 
 def sampled_revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.sampled_revenue_by_country(OrderTables.read(spark, source_dir).enriched)
+    return approx.sampled_revenue_by_country(OrderTables.read(spark, source_dir))
 
 
 # ------------------------------------------------------------- data quality
 
+def _quarantined(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
+    """Write rejected lines to a quarantine table under the session's work folder and read it."""
+    table = work_dir(spark, f"quarantine-{name}")
+    rejected.write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def customer_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.customer_quarantine(RawTables.read(spark, source_dir).customers)
 
 
 def order_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     t = OrderTables.read(spark, source_dir)
-    return quality.order_quarantine(t.raw.orders, t.customers, t.rates)
+    customers = cleaning.customer_countries(t.raw.customers)
+    return _quarantined(spark, quality.order_quarantine(t.raw.orders, customers, t.rates), "orders")
 
 
 def payment_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.payment_quarantine(RawTables.read(spark, source_dir).payments)
+    return _quarantined(spark, quality.payment_quarantine(RawTables.read(spark, source_dir).payments), "payments")
 
 
 def reject_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
