@@ -78,17 +78,24 @@ def _shingles(texts: pa.Array) -> pa.Array:
 
 
 def _longer_paths(shingles: pa.Array, paths: pa.Array) -> pa.Array:
+    """All paths that extend those of each set, which are followed one at a time to bound memory."""
     values, offsets = shingles.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(shingles.value_lengths())])
-    return _longs([choose_paths(values[offsets[i]:offsets[i + 1]], np.array([path], np.int64).view(np.uint64))
-                   for i, path in enumerate(paths.to_pylist())])
+    return _longs([np.unique(np.concatenate([choose_paths(values[offsets[i]:offsets[i + 1]], path[None])
+                                             for path in np.array(own, np.int64).view(np.uint64)]))
+                   for i, own in enumerate(paths.to_pylist())])
 
 
 def _bucket_sizes(members: DataFrame) -> DataFrame:
-    """Buckets with at least two sets. Of buckets with the same sets only one is needed."""
+    """Buckets with at least two sets. Of buckets with the same sets only one is needed.
+
+    A large one keeps the ``paths`` of all of them to be split by: each path may
+    lose its sets on the way, and the others make up for it.
+    """
     sizes = members.groupBy("path").agg(
         F.count("*").alias("size"), F.sum("n").alias("shingles"),
         F.sum(F.shiftright(F.xxhash64("rep"), 20)).alias("who"), F.sum(F.shiftright(F.xxhash64("rep", F.lit(1)), 20)).alias("who_too"))
-    return sizes.where("size > 1").groupBy("size", "shingles", "who", "who_too").agg(F.min("path").alias("path")).drop("who", "who_too")
+    return sizes.where("size > 1").groupBy("size", "shingles", "who", "who_too").agg(
+        F.min("path").alias("path"), F.collect_list(F.when(F.col("size") > SMALL_BUCKET, F.col("path"))).alias("paths")).drop("who", "who_too")
 
 
 def compare_block(table: pa.Table) -> pa.Table:
@@ -173,7 +180,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     members = sets.select("rep", "n", F.explode("paths").alias("path"))
     sizes = staged(spark, _bucket_sizes(members), "buckets")
-    members = staged(spark, members.join(sizes, "path").select("rep", "n", "path", "size", F.col("shingles").alias("total")), "members")
+    members = staged(spark, members.join(sizes, "path").select("rep", "n", "path", "paths", "size", F.col("shingles").alias("total")), "members")
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     shingles = staged(spark, texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("rep"), F.arrow_udf(_shingles, "array<long>")("text").alias("shingles")), "shingles")
@@ -183,10 +190,11 @@ def similar_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     for _ in range(MOST_SPLITS):
         if large.isEmpty():
             break
-        deeper = staged(spark, large.join(shingles, "rep").select(
-            "rep", "n", F.explode(F.arrow_udf(_longer_paths, "array<long>")("shingles", "path")).alias("path")), "deeper").distinct()
+        paths = large.groupBy("rep", "n").agg(F.flatten(F.collect_list("paths")).alias("paths"))
+        deeper = staged(spark, paths.join(shingles, "rep").select(
+            "rep", "n", F.explode(F.arrow_udf(_longer_paths, "array<long>")("shingles", "paths")).alias("path")), "deeper")
         sizes = staged(spark, _bucket_sizes(deeper), "buckets")
-        deeper = staged(spark, deeper.join(sizes, "path").select("rep", "n", "path", "size", F.col("shingles").alias("total")), "members")
+        deeper = staged(spark, deeper.join(sizes, "path").select("rep", "n", "path", "paths", "size", F.col("shingles").alias("total")), "members")
         small.append(deeper.where(F.col("size") <= SMALL_BUCKET))
         large = deeper.where(F.col("size") > SMALL_BUCKET)
     buckets = large

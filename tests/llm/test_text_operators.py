@@ -166,6 +166,15 @@ def test_similar_documents_equal_a_brute_force_join(spark):
                 assert rows[i]["class_id"] == rows[j]["class_id"]
 
 
+def test_large_groups_that_differ_in_one_word_stay_linked(spark):
+    size, templates = 300, [prose(seed, 60) for seed in (71, 72, 73, 74)]
+    texts = [" ".join([*words[:30], f"number{i}", *words[30:]]) for words in templates for i in range(size)]
+    rows = similarity_join.similar_documents(spark, documents(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row["class_id"], row["n_links"]) == (row["doc_id"] // size * size, size - 1)
+
+
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht ein eine schön straße über wieder morgen abend".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=40)), "de" if i % 2 else "en") for i in range(80)]
