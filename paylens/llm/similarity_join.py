@@ -224,6 +224,9 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each class of near copies, with all its columns."""
+    """The document with the smallest id of each class of near copies, with all its columns.
+
+    Rows with the same ``doc_id`` are one document that was delivered again; one of them is kept.
+    """
     kept = similar_documents(spark, documents).where("doc_id = class_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)

@@ -175,6 +175,12 @@ def test_large_groups_that_differ_in_one_word_stay_linked(spark):
         assert (row["class_id"], row["n_links"]) == (row["doc_id"] // size * size, size - 1)
 
 
+def test_a_document_delivered_twice_is_kept_once(spark):
+    twice = documents(spark, [" ".join(prose(75, 40)), " ".join(prose(76, 40))])
+    kept = similarity_join.one_of_each_class(spark, twice.union(twice.where("doc_id = 0")))
+    assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1]
+
+
 def test_languages_are_told_apart(spark):
     german = "der die das und nicht ein eine schön straße über wieder morgen abend".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=40)), "de" if i % 2 else "en") for i in range(80)]
