@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.staging import short_batches
+
 # How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -71,11 +73,15 @@ def _cut(text: str, start: int, end: int) -> Iterator[str]:
         yield text[start:end]
 
 
+def encoded_parts(encoder: tiktoken.Encoding, text: str | None) -> Iterator[list[int]]:
+    """Token ids of one text, part by part; a missing text is empty."""
+    for part, blank in safe_parts(text or ""):
+        yield encoder._encode_single_piece(part) if blank else encoder.encode_ordinary(part)
+
+
 def encode_text(encoder: tiktoken.Encoding, text: str | None) -> bytes:
     """Packed token ids of one text; a missing text is empty."""
-    return b"".join(
-        np.array(encoder._encode_single_piece(part) if blank else encoder.encode_ordinary(part), "<u4").tobytes()
-        for part, blank in safe_parts(text or ""))
+    return b"".join(np.array(ids, "<u4").tobytes() for ids in encoded_parts(encoder, text))
 
 
 def encode(text: Column, ranks: bytes) -> Column:
@@ -106,6 +112,32 @@ def with_tokens(documents: DataFrame, ranks: bytes) -> DataFrame:
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """A struct of ``n_tokens`` and the SHA-256 of the packed ids and of the bytes they decode to.
+
+    Encoding, decoding and hashing are one step over parts of a text, so no task holds
+    more than one vocabulary or all ids of a long text.
+    """
+    digests = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    def checked(encoder: tiktoken.Encoding, one: str | None) -> tuple[int, str, str]:
+        n_tokens, packed, decoded = 0, hashlib.sha256(), hashlib.sha256()
+        for ids in encoded_parts(encoder, one):
+            n_tokens += len(ids)
+            packed.update(np.array(ids, "<u4").tobytes())
+            decoded.update(encoder.decode_bytes(ids))
+        return n_tokens, packed.hexdigest(), decoded.hexdigest()
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def token_round_trip(texts: pa.Array) -> pa.Array:
+        encoder = encoding(ranks)
+        columns = zip(*[checked(encoder, one.as_py()) for one in texts]) if len(texts) else [()] * 3
+        return pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in zip(columns, digests)], fields=list(digests))
+
+    # Marked so that several uses of the column share one encoding instead of repeating it.
+    return token_round_trip.asNondeterministic()(text)
+
+
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and of decoded bytes.
 
@@ -113,7 +145,5 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     table stands for exactly the texts it was made from. Null and empty texts
     have no tokens and the digest of no bytes.
     """
-    ranks = read_ranks()
-    tokens = with_tokens(spark.read.parquet(f"{source_dir}/documents.parquet"), ranks)
-    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    documents = short_batches(spark).read.parquet(f"{source_dir}/documents.parquet")
+    return documents.select("doc_id", round_trip(F.col("text"), read_ranks()).alias("checked")).select("doc_id", "checked.*")

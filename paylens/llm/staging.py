@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from paylens.session import work_dir
 
 
+def short_batches(spark: SparkSession) -> SparkSession:
+    """The session, set to hand texts to Python in batches of at most 8 MB.
+
+    A worker keeps a few copies of its batch, and an executor has a worker for each core.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return spark
+
+
 def staged(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """Write a table under ``spark.checkpoint.dir`` and read it again.
 
     Later steps start from the written rows: they do not repeat the work, and
     they survive the loss of the executors that did it.
     """
-    path = work_dir(spark, name)
+    path = work_dir(short_batches(spark), name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -3,8 +3,9 @@
 The features are densities: insults and abuse, in plain or masked spelling
 (``1d10t``), words that address the reader, insults close to such words,
 capitals, exclamation marks and repeated punctuation. The lexicon is a list of
-common insults and, for languages and slang that it lacks, words that labelled
-toxic documents use far more often than others.
+common insults and, for languages and slang that it lacks, word beginnings that labelled
+toxic documents use far more often than others. As one abusive passage in a long
+text hardly shows in its densities, the densest passage of each text counts as well.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ for _mask, _letter in zip("@4301!5$7", "aaeoiisst"):
 
 _MARKS = byte_set("!?")
 _NEAR = 3
+_PASSAGE = 50
+_STEM = 5
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -63,23 +66,24 @@ def _hashes(words: list[str]) -> np.ndarray:
 _INSULTS, _ABUSE, _SECOND_PERSON = _hashes(INSULTS), _hashes(ABUSE), _hashes(SECOND_PERSON)
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, row and hash of each run of letters."""
+def _words(data: np.ndarray, offsets: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, row and hash of each run of letters, or of its first ``longest`` bytes."""
     starts, ends, rows = word_bounds(data, offsets, ~LETTER)
-    return starts, rows, word_hashes(data, starts, ends)
+    return starts, rows, word_hashes(data, starts, np.minimum(ends, starts + longest) if longest else ends)
 
 
-def learned_words(sample: DataFrame, least_z: float = 3.0, most: int = 20_000) -> np.ndarray:
-    """Sorted hashes of words that toxic documents of ``sample`` use more often than chance allows.
+def learned_stems(sample: DataFrame, least_z: float = 5.0) -> np.ndarray:
+    """Sorted hashes of word beginnings that toxic documents of ``sample`` use more often than chance allows.
 
-    A word counts once per document. It is kept if the toxic documents that hold
-    it exceed their expected number by ``least_z`` standard deviations.
+    All forms of a word share its beginning. It counts once per document and is kept if the toxic documents that hold
+    it exceed their expected number by ``least_z`` standard deviations. There are no more
+    of them than the bounded sample has words.
     """
     def documents_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("label").to_numpy(zero_copy_only=False)
             for row, data, offsets in text_slices(batch.column("text")):
-                _, rows, hashes = _words(LOWER[data], offsets)
+                _, rows, hashes = _words(LOWER[data], offsets, _STEM)
                 pairs = np.unique(np.column_stack([hashes, rows.astype(np.uint64)]), axis=0)
                 words, place = np.unique(pairs[:, 0], return_inverse=True)
                 labels = toxic[row + pairs[:, 1].astype(int)]
@@ -92,10 +96,18 @@ def learned_words(sample: DataFrame, least_z: float = 3.0, most: int = 20_000) -
     words = sample.select("text", "label").mapInArrow(documents_with_word, "word long, found long, toxic long").groupBy(
         "word").agg(F.sum("found").alias("found"), F.sum("toxic").alias("toxic"))
     kept = words.select("word", ((F.col("toxic") - expected) / F.sqrt(expected + 1)).alias("z")).where(
-        F.col("z") > least_z).orderBy(F.desc("z"), "word").limit(most).toPandas()
+        F.col("z") > least_z).select("word").toPandas()
     return np.sort(kept["word"].to_numpy(np.int64).view(np.uint64))
 
 
+def densest_passage(marks: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Per text, the most marked words within any ``_PASSAGE`` words in a row."""
+    total, most = np.concatenate([[0], np.cumsum(marks)]), np.zeros(n)
+    ends = np.minimum(np.arange(len(rows)) + _PASSAGE, np.searchsorted(rows, rows, "right"))
+    np.maximum.at(most, rows, total[ends] - total[:-1])
+    return most
+
+
 def text_features(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> np.ndarray:
     """One row of features per text; a text without words has only zeros."""
     n = len(offsets) - 1
@@ -115,8 +127,10 @@ def text_features(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) ->
     marks = _MARKS[data]
     repeated = marks.copy()
     repeated[1:] &= marks[:-1]
-    bad, known = count(insults) + count(abuse), count(np.isin(hashes, learned))
+    is_known = np.isin(_words(LOWER[data], offsets, _STEM)[2], learned)
+    bad, known = count(insults) + count(abuse), count(is_known)
     return np.column_stack([
+        densest_passage(is_known, rows, n), densest_passage(insults | abuse, rows, n),
         100 * known / words, np.log1p(known),
         100 * count(insults) / words, 100 * count(abuse) / words, np.log1p(bad),
         100 * count(masked, open_rows) / words, 100 * count(you) / words,
@@ -136,7 +150,7 @@ def features(text: Column, learned: np.ndarray) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned words, trees and their calibration; without both kinds of label only the constant ``share`` of toxic ones."""
+    """Learned word beginnings, trees and their calibration; without both kinds of label only the constant ``share`` of toxic ones."""
 
     learned: np.ndarray
     trees: GBTClassificationModel | None
@@ -151,7 +165,7 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, sample_row
     Three quarters of them grow the trees, the others calibrate them.
     """
     sample = staged(spark, labelled_sample(documents, labels, sample_rows), "toxicity-sample")
-    learned = learned_words(sample)
+    learned = learned_stems(sample)
     training = staged(spark, sample.select(
         features(F.col("text"), learned).alias("features"), F.col("label").cast("double").alias("label"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("calibrates")), "toxicity-training")

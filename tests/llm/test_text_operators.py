@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.llm import (bpe, decontamination, language_id, language_model, quality, quality_rules, similarity_join,
                          toxicity, url_filter, warc)
@@ -38,6 +39,10 @@ def test_tokens_decode_to_the_same_bytes_and_long_texts_encode_as_a_whole(spark)
         assert bytes(row["raw"]) == text.encode()
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == encoder.encode_ordinary(text)
         assert row["n_tokens"] * 4 == len(row["token_ids"])
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    checked = documents(spark, texts).select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("of")).select("doc_id", "of.*")
+    assert sorted(map(tuple, checked.collect())) == sorted(
+        (row["doc_id"], row["n_tokens"], digest(row["token_ids"]), digest(row["raw"])) for row in rows)
 
 
 def test_toxic_texts_are_found_and_rows_keep_their_columns(spark):
@@ -51,6 +56,15 @@ def test_toxic_texts_are_found_and_rows_keep_their_columns(spark):
     assert toxicity.fit(spark, docs, labels.limit(0)).trees is None
 
 
+def test_one_abusive_passage_in_a_long_text_and_unseen_forms_of_a_word_count():
+    data = lambda text: (np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+    stems = np.sort(toxicity._words(*data("grubblex"), toxicity._STEM)[2])
+    calm, passage = "river stone " * 4_000, "grubblish grubblers idiot "
+    features = toxicity.text_features(*data(calm + passage + calm + "idiot"), stems)[0]
+    assert list(features[:2]) == [2, 1]
+    assert list(toxicity.text_features(*data(""), stems)[0][:2]) == [0, 0]
+
+
 def test_archives_return_every_page_and_histories_are_sorted(spark, tmp_path):
     page = "<p>same</p>" * 20
     pages = [(3, "http://b.org/x", page), (1, "http://a.org/\r\nX: y", page), (2, None, "short"), (4, "http://b.org/x", "short"),
