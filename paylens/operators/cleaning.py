@@ -213,6 +213,12 @@ def convert_payments_to_usd(raw_payments: DataFrame, rates: Mapping[str, Decimal
     )
 
 
+def counts_as_paid(rates: Mapping[str, Decimal] = USD_RATES, paid_status: str = PAID_STATUS) -> Column:
+    """Whether a parsed payment line adds to revenue: paid, with a number, a rate and an order id."""
+    return ((F.col("status") == paid_status) & F.col("currency").isin(list(rates))
+            & F.col("order_id").isNotNull() & F.col("paid_amount").isNotNull())
+
+
 def counted_payments(raw_payments: DataFrame, rates: Mapping[str, Decimal] = USD_RATES,
                      paid_status: str = PAID_STATUS) -> DataFrame:
     """Payment lines that add to revenue, with their USD value.
@@ -223,8 +229,7 @@ def counted_payments(raw_payments: DataFrame, rates: Mapping[str, Decimal] = USD
     """
     return (
         parse_payments(raw_payments, rates)
-        .filter((F.col("status") == paid_status) & F.col("currency").isin(list(rates))
-                & F.col("order_id").isNotNull() & F.col("paid_amount").isNotNull())
+        .filter(counts_as_paid(rates, paid_status))
         .select("order_id", "payment_id", "src_file", "src_line", "loaded_at",
                 to_usd("paid_amount", "currency", rates).alias("paid_usd"))
     )

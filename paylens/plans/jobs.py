@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import duckdb_sql as _sql
-from paylens.operators import approx, cleaning, quality, reports, trends
+from paylens.operators import approx, cleaning, history, quality, reports, trends
 from paylens.operators.joins import join_to_unique, most_frequent
 from paylens.plans import refresh
 from paylens.plans.tables import OrderTables
@@ -341,6 +341,31 @@ def streaming_daily_revenue_watermarked(spark: SparkSession, source_dir: str) ->
     return reports.daily_revenue_watermarked(t.orders_country, t.counted)
 
 
+# ------------------------------------------------------------------ history
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history(RawTables.read(spark, source_dir).customers)
+
+
+def revenue_country_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return history.revenue_country_shift(t.enriched, history.customer_history(t.raw.customers))
+
+
+def order_full_payment_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return history.order_full_payment_dates(t.orders, t.counted, t.rates)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return history.revenue_restatement(t.enriched, t.raw.payments, t.rates)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.cohort_retention(OrderTables.read(spark, source_dir).enriched)
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables stating what the single cleaning
 # steps above return; the tests compare the jobs with them.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from paylens.operators import cleaning, quality, reports, trends
+from paylens.operators import cleaning, history, quality, reports, trends
 from paylens.plans import jobs
 from paylens.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, table_path
 
@@ -68,6 +68,11 @@ SQL_CHECKS = {
     "filter_paid": (jobs.filter_paid, jobs.FILTER_PAID_SQL),
     "orders_with_known_customer": (jobs.orders_with_known_customer, jobs.ORDERS_WITH_KNOWN_CUSTOMER_SQL),
     "orders_with_country": (jobs.orders_with_country, jobs.ORDERS_WITH_COUNTRY_SQL),
+    "customer_history": (jobs.customer_history, history.CUSTOMER_HISTORY_SQL),
+    "revenue_country_shift": (jobs.revenue_country_shift, history.REVENUE_COUNTRY_SHIFT_SQL),
+    "order_full_payment_dates": (jobs.order_full_payment_dates, history.ORDER_FULL_PAYMENT_DATES_SQL),
+    "revenue_restatement": (jobs.revenue_restatement, history.REVENUE_RESTATEMENT_SQL),
+    "cohort_retention": (jobs.cohort_retention, history.COHORT_RETENTION_SQL),
     "streaming_daily_revenue_watermarked": (jobs.streaming_daily_revenue_watermarked,
                                             reports.STREAMING_DAILY_REVENUE_WATERMARKED_SQL),
 }
