@@ -256,7 +256,8 @@ def paid_per_order(counted: DataFrame) -> DataFrame:
 def enriched_orders(orders_country: DataFrame, paid: DataFrame) -> DataFrame:
     """One row per clean order row with country and total paid (0 when unpaid).
 
-    A repeated order row carries the order's full total on every copy. The
+    ``is_paid`` tells an order with successful payments from one without, also if
+    they add up to 0. A repeated order row carries the order's full total on every copy. The
     per-order totals are one row per order id, so the left join never
     multiplies order rows.
     """
@@ -265,7 +266,7 @@ def enriched_orders(orders_country: DataFrame, paid: DataFrame) -> DataFrame:
     return joined.select(
         "order_id", "customer_id", "order_date", "amount", "currency", "country",
         F.coalesce("total_paid_usd", F.lit(0)).alias("total_paid_usd"),
-        "src_file", "src_line", "loaded_at",
+        "src_file", "src_line", "loaded_at", F.col("total_paid_usd").isNotNull().alias("is_paid"),
     )
 
 

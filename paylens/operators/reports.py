@@ -129,11 +129,16 @@ def _rate_columns(total: str, part: str) -> Column:
 
 
 def payment_rate(orders: DataFrame, paid: DataFrame) -> DataFrame:
-    """One row: order rows, rows with a successful payment and their share.
+    """One row: order rows, rows with a successful payment and their share."""
+    return flagged_payment_rate(_with_paid_flag(orders, paid))
+
+
+def flagged_payment_rate(orders: DataFrame) -> DataFrame:
+    """``payment_rate`` of order rows that already have their ``is_paid`` flag.
 
     A global aggregate always yields one row, so empty input gives zeros.
     """
-    counts = _with_paid_flag(orders, paid).agg(
+    counts = orders.agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if("is_paid").alias("paid_orders"))
     return counts.select("total_orders", "paid_orders",
                          _rate_columns("total_orders", "paid_orders").alias("payment_rate_pct"))

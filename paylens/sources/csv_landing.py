@@ -15,8 +15,8 @@ def read_landing_csv(spark: SparkSession, root: str, columns: Sequence[str],
     """Every data line of the CSV files under ``root``, as text, with file, line and landing time.
 
     Each file's own header says which field is which, so files may order their
-    columns differently, have others as well (up to ``most_columns`` in all) or
-    lack some, which are then null. Values stay text and untrimmed; quotes are
+    columns differently, have others as well or lack some, which are then null. A
+    header with more than ``most_columns`` fields is an error. Values stay text and untrimmed; quotes are
     removed (a doubled quote is a quote), an empty field is null.
 
     ``src_file`` is the file's path below ``root``; ``src_line`` numbers the
@@ -26,7 +26,7 @@ def read_landing_csv(spark: SparkSession, root: str, columns: Sequence[str],
     consecutively within a file, from its header on. Header and first id come
     from an aggregate with one row per file.
     """
-    fields = [f"field_{i}" for i in range(most_columns)]
+    fields = [f"field_{i}" for i in range(most_columns + 1)]
     lines = (
         spark.read.schema(StructType([StructField(c, StringType()) for c in fields]))
         .option("header", False).option("multiLine", True).option("quote", '"').option("escape", '"')
@@ -36,7 +36,9 @@ def read_landing_csv(spark: SparkSession, root: str, columns: Sequence[str],
                 F.col("_metadata.file_modification_time").alias("loaded_at"), F.monotonically_increasing_id().alias("id"))
     )
     heads = lines.groupBy("path").agg(F.min(F.struct("id", "fields")).alias("head")).select(
-        "path", F.col("head.id").alias("first"), F.transform("head.fields", F.trim).alias("header"))
+        "path", F.col("head.id").alias("first"), F.when(
+            F.col("head.fields")[most_columns].isNull(), F.transform("head.fields", lambda name: F.trim(name))).otherwise(
+            F.raise_error(F.concat(F.lit(f"more than {most_columns} columns in "), "path"))).alias("header"))
     below_root = re.escape(root.rstrip("/").split("://")[-1]) + "/(.+)$"
     # File paths come URL-encoded, with plus signs as they are.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))

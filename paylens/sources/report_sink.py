@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StructField
 
 
 def plain_number_text(col: Column | str) -> Column:
@@ -34,19 +34,27 @@ def as_report_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
+def exact_total(field: StructField) -> Column:
+    """The sum of a numeric column without rounding; null, NaN and infinite values add nothing."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        value = F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value.cast("decimal(29,9)"))
+    return F.sum(value).cast("double").alias(field.name)
+
+
+def write_report_csv(df: DataFrame, path: str) -> tuple[int, dict[str, float]]:
     """Replace the CSV folder at ``path`` with the report, header first.
 
     Values are written as they are: the writer's default trimming of
-    whitespace is turned off, and null becomes an empty field.
+    whitespace is turned off, and null becomes an empty field. Returns the number of
+    data rows and the total of every numeric column, observed during the write.
     """
-    (as_report_text(df).write.mode("overwrite")
+    numeric = [field for field in df.schema.fields if isinstance(field.dataType, NumericType)]
+    written = Observation()
+    observed = df.observe(written, F.count(F.lit(1)).alias("rows written"), *map(exact_total, numeric))
+    (as_report_text(observed).write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def written_row_count(spark: SparkSession, path: str) -> DataFrame:
-    """One-row DataFrame counting the data rows of a written CSV folder."""
-    return spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("row_count"))
+    return written.get["rows written"], {field.name: written.get[field.name] or 0.0 for field in numeric}

@@ -50,10 +50,11 @@ class RawTables:
         )
 
     @classmethod
-    def read_csv(cls, spark: SparkSession, customers: str, orders: str, payments: str) -> "RawTables":
+    def read_csv(cls, spark: SparkSession, customers: str, orders: str, payments: str,
+                 pattern: str = "*.csv") -> "RawTables":
         """The same tables from three folders of CSV files, as the systems deliver them."""
         return cls(
-            customers=read_landing_csv(spark, customers, CUSTOMER_COLUMNS),
-            orders=read_landing_csv(spark, orders, ORDER_COLUMNS),
-            payments=read_landing_csv(spark, payments, PAYMENT_COLUMNS),
+            customers=read_landing_csv(spark, customers, CUSTOMER_COLUMNS, pattern),
+            orders=read_landing_csv(spark, orders, ORDER_COLUMNS, pattern),
+            payments=read_landing_csv(spark, payments, PAYMENT_COLUMNS, pattern),
         )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from paylens.operators import reports
+from paylens.sources.csv_landing import read_landing_csv
 from paylens.plans.tables import OrderTables
 from paylens.sources.tables import RawTables
 
@@ -22,3 +25,10 @@ def test_reports_from_csv_files_with_different_headers(spark, tmp_path):
     assert lines == {("a+b.csv", 1): "Ng, Ada", ("a+b.csv", 2): "Bo", ("b.csv", 1): "Ada Ng"}
     rows = reports.daily_revenue_by_country(OrderTables(raw).enriched).collect()
     assert {(row["country"], row["total_orders"], row["total_revenue_usd"]) for row in rows} == {("ES", 1, 10.0), ("IT", 1, 2.2)}
+
+
+def test_a_header_wider_than_expected_is_an_error(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f"c{i}" for i in range(101)) + "\n" + ",".join(map(str, range(101))) + "\n")
+    with pytest.raises(Exception, match="more than 100 columns"):
+        read_landing_csv(spark, str(tmp_path), ["c100"]).collect()
+    assert read_landing_csv(spark, str(tmp_path), ["c100"], most_columns=101).first()["c100"] == "100"
