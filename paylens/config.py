@@ -53,7 +53,7 @@ TREND_ORIGIN = "2023-01-01"
 
 # Exact type of amounts that are summed. A larger amount is an error, not a
 # missing value.
-AMOUNT_TYPE = "decimal(31,6)"
+AMOUNT_TYPE = "decimal(31,10)"
 
 # Exact type of amounts that a result shows one by one, with room for a rate.
 LINE_AMOUNT_TYPE = "decimal(35,14)"

@@ -29,6 +29,11 @@ def test_very_large_and_small_amounts_keep_their_value(spark):
     assert float(cleaning.paid_per_order(cleaning.counted_payments(payments)).first().total_paid_usd) == 3e18
 
 
+def test_very_small_payments_add_up(spark):
+    payments = raw_payments(spark, [("P1", "A", "1e-7", "EUR", "PAID"), ("P2", "A", "0.0000002", "USD", "PAID")])
+    assert float(cleaning.paid_per_order(cleaning.counted_payments(payments)).first().total_paid_usd) == 3.1e-7
+
+
 def test_an_amount_too_large_to_sum_is_an_error(spark):
     payments = raw_payments(spark, [("P1", "A", "1e30", "USD", "PAID")])
     with pytest.raises((ArithmeticException, NumberFormatException)):
