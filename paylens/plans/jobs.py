@@ -8,13 +8,15 @@ date, counts as bigint. ``source_dir`` holds ``raw_customers.parquet``,
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import duckdb_sql as _sql
-from paylens.operators import approx, cleaning, history, quality, reports, trends
+from paylens.operators import approx, cleaning, history, propensity, quality, receivables, reports, trends
 from paylens.operators.joins import join_to_unique, most_frequent
-from paylens.plans import refresh
+from paylens.plans import closing, refresh
 from paylens.plans.tables import OrderTables
 from paylens.session import work_dir
 from paylens.sources.tables import RawTables
@@ -337,8 +339,8 @@ def daily_report_partition_refresh(spark: SparkSession, source_dir: str) -> Data
 
 
 def streaming_daily_revenue_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = OrderTables.read(spark, source_dir)
-    return reports.daily_revenue_watermarked(t.orders_country, t.counted)
+    """Close order dates half a year of landed lines at a time, in a new table under the session's work folder."""
+    return closing.close_in_steps(spark, RawTables.read(spark, source_dir), work_dir(spark, "closed-dates"))
 
 
 # ------------------------------------------------------------------ history
@@ -366,6 +368,31 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.cohort_retention(OrderTables.read(spark, source_dir).enriched)
 
 
+def month_end_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closing.month_end_close(RawTables.read(spark, source_dir))
+
+
+def reorder_propensity(spark: SparkSession, source_dir: str, cut_off: date = date(2024, 10, 1)) -> DataFrame:
+    return propensity.reorder_propensity(spark, OrderTables.read(spark, source_dir).orders, cut_off)
+
+
+# -------------------------------------------------------------- receivables
+
+def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return receivables.failed_payment_recovery(t.orders_country, t.payments, t.rates)
+
+
+def receivables_after_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return receivables.receivables_after_credit(t.orders_country, t.payments, t.rates)
+
+
+def stray_payment_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = OrderTables.read(spark, source_dir)
+    return receivables.stray_payment_matches(t.orders_country, t.raw.orders, t.payments, t.rates)
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables stating what the single cleaning
 # steps above return; the tests compare the jobs with them.

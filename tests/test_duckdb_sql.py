@@ -5,8 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from paylens.operators import cleaning, history, quality, reports, trends
-from paylens.plans import jobs
+from paylens.operators import cleaning, history, quality, receivables, reports, trends
+from paylens.plans import closing, jobs
 from paylens.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PAYMENTS, table_path
 
 from .conftest import assert_same_rows
@@ -73,6 +73,10 @@ SQL_CHECKS = {
     "order_full_payment_dates": (jobs.order_full_payment_dates, history.ORDER_FULL_PAYMENT_DATES_SQL),
     "revenue_restatement": (jobs.revenue_restatement, history.REVENUE_RESTATEMENT_SQL),
     "cohort_retention": (jobs.cohort_retention, history.COHORT_RETENTION_SQL),
+    "month_end_close": (jobs.month_end_close, closing.MONTH_END_CLOSE_SQL),
+    "failed_payment_recovery": (jobs.failed_payment_recovery, receivables.FAILED_PAYMENT_RECOVERY_SQL),
+    "receivables_after_credit": (jobs.receivables_after_credit, receivables.RECEIVABLES_AFTER_CREDIT_SQL),
+    "stray_payment_matches": (jobs.stray_payment_matches, receivables.STRAY_PAYMENT_MATCHES_SQL),
     "streaming_daily_revenue_watermarked": (jobs.streaming_daily_revenue_watermarked,
                                             reports.STREAMING_DAILY_REVENUE_WATERMARKED_SQL),
 }
