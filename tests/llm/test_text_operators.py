@@ -88,7 +88,8 @@ def test_loser_tree_merges_any_number_of_runs(k):
     assert list(warc.merge_runs(runs)) == sorted(row for run in runs for row in run)
 
 
-def test_byte_model_equals_a_plain_context_tree(spark):
+@pytest.mark.parametrize("most_frequent", [0, 12, 10_000])
+def test_byte_model_equals_a_plain_context_tree_and_words_their_counts(spark, monkeypatch, most_frequent):
     train, other = ["the cat sat", "A cat ate the rat", "", "ratatat the hat é"], ["the cat ate", "zebra", None]
     depth, nodes = language_model.DEPTH, defaultdict(lambda: [0, 0])
 
@@ -121,9 +122,30 @@ def test_byte_model_equals_a_plain_context_tree(spark):
             total += math.log10(chance if one else 1 - chance)
         return total
 
-    frame = spark.createDataFrame([(i, t, i < len(train)) for i, t in enumerate(train + other)], "doc_id long, text string, trains boolean")
-    for row in language_model.scored(spark, frame).collect():
-        assert row["score"] == pytest.approx(score((train + other)[row["doc_id"]]), abs=1e-6)
+    texts = train + other + other[:1]
+    frame = spark.createDataFrame([(i, t, i < len(train)) for i, t in enumerate(texts)], "doc_id long, text string, trains boolean")
+    count = Counter(word for text in train for word in [*text.lower().split(), None])
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", most_frequent)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", most_frequent)
+    rows = language_model.scored(spark, frame).collect()
+    assert sorted(row["doc_id"] for row in rows) == list(range(len(texts)))
+    for row in rows:
+        text = texts[row["doc_id"]]
+        assert row["score"] == pytest.approx(score(text), abs=1e-5)
+        words = [*(text or "").lower().split(), None]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (
+            len(words), sum(word in count for word in words), count.total())
+        assert row["base_score"] == pytest.approx(
+            sum(math.log10((count[word] + 1) / (count.total() + len(count) + 1)) for word in words), abs=1e-5)
+
+
+def test_a_model_of_no_texts_scores_no_rows_and_one_without_training_rows_all(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, trains boolean")
+    assert language_model.scored(spark, none).collect() == []
+    untrained = none.union(spark.createDataFrame([(1, "a b", False), (1, None, False)], none.schema))
+    rows = language_model.scored(spark, untrained).collect()
+    assert sorted((row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows) == [(1, 0, 0), (3, 0, 0)]
+    assert all(row["base_score"] == 0 and row["score"] < 0 for row in rows)
 
 
 def test_quality_machine_separates_and_weighs_pairs_in_linear_time(spark):
