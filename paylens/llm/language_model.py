@@ -118,7 +118,7 @@ def gram_probabilities(spark: SparkSession, grams: DataFrame) -> DataFrame:
         F.expr("shiftright(key & 255, 7 - bit) & 1").alias("one"))
     zeros, ones = F.col("zeros"), F.col("ones")
     nodes = bits.groupBy("node").agg(F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"))
-    levels = [staged(spark, nodes.select("node", "zeros", "ones", _estimate(zeros, ones).alias("weighted"), F.lit(1.0).alias("stop")), "contexts")]
+    levels = [staged(spark, nodes.select("node", "zeros", "ones", _estimate(zeros, ones).alias("weighted"), F.lit(1.0).alias("stop")), "contexts", drop_shuffles=True)]
     for depth in range(DEPTH - 1, -1, -1):
         nodes = levels[-1].groupBy(F.col("node").bitwiseAND(F.lit(256 ** (depth + 1) - 1)).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
@@ -126,7 +126,7 @@ def gram_probabilities(spark: SparkSession, grams: DataFrame) -> DataFrame:
         larger, gap = F.greatest("here", "deeper"), F.abs(F.col("here") - F.col("deeper"))
         here = here.withColumn("weighted", larger + F.log1p(F.exp(-gap)) - math.log(2))
         levels.append(staged(spark, here.select(
-            "node", "zeros", "ones", "weighted", F.exp(F.col("here") - math.log(2) - F.col("weighted")).alias("stop")), "contexts"))
+            "node", "zeros", "ones", "weighted", F.exp(F.col("here") - math.log(2) - F.col("weighted")).alias("stop")), "contexts", drop_shuffles=True))
     mixed = None
     for depth, level in enumerate(reversed(levels)):
         own = (ones + 0.5) / (zeros + ones + 1)
@@ -215,8 +215,8 @@ def scored(spark: SparkSession, documents: DataFrame) -> DataFrame:
     so that no model is too large. Rows are scored one by one, also those that
     repeat an id; a very long text is handled alone, in memory of about a hundred times its size.
     """
-    counts = staged(spark, corpus_counts(documents), "corpus-counts")
-    grams = staged(spark, gram_probabilities(spark, counts.where("not is_word").select("key", "n")), "byte-model")
+    counts = staged(spark, corpus_counts(documents), "corpus-counts", drop_shuffles=True)
+    grams = staged(spark, gram_probabilities(spark, counts.where("not is_word").select("key", "n")), "byte-model", drop_shuffles=True)
     words = counts.where("is_word and n > 0").select("key", "n")
     total, distinct, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
         F.sum(F.when(F.col("key") == _END_WORD, F.col("n"))), F.lit(0))).first()
@@ -224,7 +224,7 @@ def scored(spark: SparkSession, documents: DataFrame) -> DataFrame:
     sums = _frequent_sums(F.col("text"), _sorted_table(grams.where(F.col("n") >= gram_limit), "log_p"),
                           _sorted_table(words.where(F.col("n") >= word_limit), "n"))
     rows = staged(spark, documents.select("doc_id", F.monotonically_increasing_id().alias("row"), sums.alias("of")).select(
-        "doc_id", "row", "of.*"), "text-scores")
+        "doc_id", "row", "of.*"), "text-scores", drop_shuffles=True)
     rare_grams = _rare_sums(rows, "rare_grams", grams.where(F.col("n") < gram_limit), F.col("log_p"))
     rare_words = _rare_sums(rows, "rare_words", words.where(F.col("n") < word_limit), F.log10(F.col("n") + 1))
     n_tokens = F.col("words") + 1

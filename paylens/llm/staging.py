@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from paylens.session import work_dir
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def short_batches(spark: SparkSession) -> SparkSession:
     """The session, set to hand texts to Python in batches of at most 8 MB.
 
@@ -17,14 +20,20 @@ def short_batches(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def staged(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
+def staged(spark: SparkSession, frame: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """Write a table under ``spark.checkpoint.dir`` and read it again.
 
     Later steps start from the written rows: they do not repeat the work, and
-    they survive the loss of the executors that did it.
+    they survive the loss of the executors that did it. With ``drop_shuffles`` the
+    shuffle files of the work are deleted once the table is written.
     """
     path = work_dir(short_batches(spark), name)
-    frame.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, str(drop_shuffles or before == "true").lower())
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
