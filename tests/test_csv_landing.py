@@ -32,3 +32,19 @@ def test_a_header_wider_than_expected_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="more than 100 columns"):
         read_landing_csv(spark, str(tmp_path), ["c100"]).collect()
     assert read_landing_csv(spark, str(tmp_path), ["c100"], most_columns=101).first()["c100"] == "100"
+
+
+def test_lines_are_parsed_with_as_many_fields_as_headers_have_and_stay_in_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("\nb,c,a\n3,4,5,6\n7\n")
+    lines = read_landing_csv(spark, str(tmp_path), ["a", "b"])
+    assert sorted((row["src_file"], row["src_line"], row["a"], row["b"]) for row in lines.collect()) == [
+        ("a.csv", 1, "1", "2"), ("b.csv", 1, "5", "3"), ("b.csv", 2, None, "7")]
+    plan = lines._jdf.queryExecution().toString()
+    assert "field_2" in plan and "field_3" not in plan
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_a_header_may_go_on_in_the_next_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"x\ny",b,c,"d, e"\n1,2,3,4\n')
+    assert read_landing_csv(spark, str(tmp_path), ["c", "d, e"]).select("src_line", "c", "d, e").collect() == [(1, "3", "4")]
