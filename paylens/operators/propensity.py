@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,9 @@ def reorder_propensity(spark: SparkSession, orders: DataFrame, cut_off: date, mo
     past, now = known.filter(F.col("at") < F.lit(cut_off)), known.filter(F.col("at") == F.lit(cut_off))
     seen = past.agg(F.count(F.lit(1)).alias("rows"), F.count_if("reordered").alias("reordered")).first()
     if 0 < seen["reordered"] < seen["rows"]:
-        model = LogisticRegression(regParam=0.001, maxIter=50).fit(past)
+        # A fitted model holds the session, which cannot be sent to tasks once a write was observed; a loaded one does not.
+        LogisticRegression(regParam=0.001, maxIter=50).fit(past).save(f"{table}-model")
+        model = LogisticRegressionModel.load(f"{table}-model")
         now, chance = model.transform(now), vector_to_array("probability")[1]
     else:
         chance = F.lit((seen["reordered"] + 1) / (seen["rows"] + 2))
