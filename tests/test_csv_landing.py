@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.operators import reports
 from paylens.sources.csv_landing import read_landing_csv
@@ -48,3 +49,14 @@ def test_lines_are_parsed_with_as_many_fields_as_headers_have_and_stay_in_place(
 def test_a_header_may_go_on_in_the_next_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"x\ny",b,c,"d, e"\n1,2,3,4\n')
     assert read_landing_csv(spark, str(tmp_path), ["c", "d, e"]).select("src_line", "c", "d, e").collect() == [(1, "3", "4")]
+
+
+def test_names_and_column_places_are_worked_out_once_per_file(spark, tmp_path):
+    for day in ("1", "2"):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "part.csv").write_text("b,a\n1,2\n3,4\n")
+    lines = read_landing_csv(spark, str(tmp_path), ["a"], file_name=lambda path: F.regexp_extract(path, "day=([^/]*)/", 1))
+    assert sorted((row["src_file"], row["src_line"], row["a"]) for row in lines.collect()) == [
+        ("1", 1, "2"), ("1", 2, "4"), ("2", 1, "2"), ("2", 2, "4")]
+    of_lines = lines._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+    assert "array_position" not in of_lines and "regexp_extract" not in of_lines
