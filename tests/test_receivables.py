@@ -47,6 +47,14 @@ def test_a_stray_payment_is_matched_only_when_nothing_else_fits(spark):
         ("p1", 10.0): (1, "a"), ("p2", 20.0): (2, None), ("p3", 30.0): (1, None), (None, 30.0): (1, None), ("p5", 40.0): (0, None), ("p8", 10.0): (0, None)}
 
 
+def test_only_the_last_line_of_a_payment_decides_whether_it_is_stray(spark):
+    payments = [(8, "p1", None, "10", "USD", "PAID"), (9, "p1", None, "10", "USD", "REFUNDED"), (8, "p2", None, "10", "USD", "FAILED"),
+                (9, "p2", None, "11", "USD", "PAID"), (8, "p3", None, "12", "USD", "PAID"), (9, "p3", "a", "12", "USD", "PAID")]
+    t = payment_tables(spark, [(2, "a", "7", "2023-01-02", "12", "USD"), (2, "b", "7", "2023-01-02", "11", "USD")], payments)
+    found = receivables.stray_payment_matches(t.orders_country, t.raw.orders, t.payments)
+    assert [(r["payment_id"], r["paid_amount"], r["matched_order_id"]) for r in found.collect()] == [("p2", 11.0, "b")]
+
+
 def shopping(spark, start, days):
     """Eighty customers who order every 20 days and eighty who stop after a first order."""
     regular = [(f"r{n}", start + timedelta(n % 20 + 20 * k)) for n in range(80) for k in range(days // 20)]
